@@ -68,13 +68,16 @@ def mark_matches(left: DataFrame, right: DataFrame, keys: list[str],
     return out.withColumn(marker, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit", *rnames)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                    known_rows: int | None = None) -> DataFrame:
     """Broadcast `df` only after checking it holds at most `max_rows` rows.
 
     Meant for small derived sides (one row per website or snapshot). Above
-    the bound the frame is returned as is and Spark shuffles instead.
+    the bound the frame is returned as is and Spark shuffles instead. A row
+    count already known (observed while the side was written) skips the
+    counting pass.
     """
-    n = df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -265,12 +265,12 @@ def published_change_feed(spark: SparkSession, tables_dir: str,
     publish_jobs(spark, tables_dir, run_id)
     store = job_store(spark, "publish_jobs", tables_dir, run_id)
     names = store.metadata(run_id)["tables"]
-    if "postedjobs_inserts" not in names:
+    if "postedjobs_changes" not in names:
         return published_feed_empty(spark)
+    from snapledger.plans.runner import read_posted_changes
     from snapledger.plans.stage2 import PublishChanges
-    ch = PublishChanges(store.read(run_id, "postedjobs_inserts"), store.read(run_id, "postedjobs_expire_urls"),
-                        None, None, True)
-    return published_feed(ch).select(*POSTED_FEED_COLUMNS)
+    inserts, urls = read_posted_changes(store.read(run_id, "postedjobs_changes"))
+    return published_feed(PublishChanges(inserts, urls, None, None, True)).select(*POSTED_FEED_COLUMNS)
 
 
 def published_feed_empty(spark: SparkSession) -> DataFrame:

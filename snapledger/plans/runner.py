@@ -9,9 +9,10 @@ together, so readers see both new tables or neither.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snapledger.plans.stage1 import apply_jobs_feed, jobs_changes
@@ -31,12 +32,28 @@ def write_stage1(w: RunWriter, batch: DataFrame, jobs: DataFrame, run_id: str, r
                  table: str = "jobs") -> StageCounts:
     """Diff, write the feed, then write the next history as `table`."""
     ch = jobs_changes(batch, jobs, run_id, run_date, expire, order_col)
-    w.write(ch.feed, f"{table}_feed")
+    # Counts are observed while the feed is written: no extra pass over it.
+    obs = _observation("feed")
+    observed = ch.feed.observe(obs, F.count_if(F.col("op") == "insert").alias("ins"),
+                               F.count_if(F.col("op") == "expire").alias("exp"))
+    w.write(observed, f"{table}_feed")
+    m = obs.get
     feed = w.read(f"{table}_feed")
-    counts = {r["op"]: r["n"] for r in feed.groupBy("op").agg(F.count(F.lit(1)).alias("n")).collect()}
-    nxt = apply_jobs_feed(jobs.drop(*[c for c in jobs.columns if c.startswith("_scan")]), feed)
+    nxt = apply_jobs_feed(jobs.drop(*[c for c in jobs.columns if c.startswith("_scan")]), feed,
+                          expire_rows=int(m["exp"] or 0))
     w.write(nxt.select(*JOBS_SCHEMA.fieldNames()), table)
-    return StageCounts(int(counts.get("insert", 0)), int(counts.get("expire", 0)))
+    return StageCounts(int(m["ins"] or 0), int(m["exp"] or 0))
+
+
+def read_posted_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a stage 2 changes table into (inserted rows, expired urls with counts)."""
+    inserts = changes.where(F.col("_op") == "insert").select(*POSTED_COLUMNS)
+    urls = changes.where(F.col("_op") == "expire_url").select("url", "vanished")
+    return inserts, urls
+
+
+def _observation(kind: str) -> Observation:
+    return Observation(f"{kind}_{uuid.uuid4().hex[:12]}")
 
 
 def write_stage2(w: RunWriter, jobs: DataFrame, postedjobs: DataFrame, matcher, run_id: str,
@@ -46,11 +63,19 @@ def write_stage2(w: RunWriter, jobs: DataFrame, postedjobs: DataFrame, matcher,
     if not ch.has_active:
         w.write(with_posted_columns(postedjobs).select(*POSTED_COLUMNS), table)
         return StageCounts(0, 0)
-    w.write(ch.inserts, f"{table}_inserts")
-    w.write(ch.expire_urls, f"{table}_expire_urls")
-    inserts = w.read(f"{table}_inserts")
-    urls = w.read(f"{table}_expire_urls")
-    n_ins = inserts.count()
-    n_mod = urls.agg(F.coalesce(F.sum("vanished"), F.lit(0))).first()[0]
-    w.write(apply_posted_feed(postedjobs, urls, inserts).select(*POSTED_SCHEMA.fieldNames()), table)
-    return StageCounts(int(n_ins), int(n_mod))
+    # Inserts and expired urls share one diff, so they are written together
+    # as one changes table (one pass) and split again on read.
+    changes = (ch.inserts.withColumn("_op", F.lit("insert"))
+               .withColumn("vanished", F.lit(None).cast("bigint"))
+               .unionByName(ch.expire_urls.withColumn("_op", F.lit("expire_url")),
+                            allowMissingColumns=True))
+    obs = _observation("changes")
+    w.write(changes.observe(obs, F.count_if(F.col("_op") == "insert").alias("n"),
+                            F.count_if(F.col("_op") == "expire_url").alias("urls"),
+                            F.sum("vanished").alias("rows")), f"{table}_changes")
+    m = obs.get
+    n_ins, n_urls, n_mod = int(m["n"] or 0), int(m["urls"] or 0), int(m["rows"] or 0)
+    inserts, urls = read_posted_changes(w.read(f"{table}_changes"))
+    nxt = apply_posted_feed(postedjobs, urls, inserts, url_rows=n_urls)
+    w.write(nxt.select(*POSTED_SCHEMA.fieldNames()), table)
+    return StageCounts(n_ins, n_mod)

@@ -90,7 +90,8 @@ def published_feed(ch: PublishChanges) -> DataFrame:
     return ins.unionByName(exp)
 
 
-def apply_posted_feed(postedjobs: DataFrame, expire_urls: DataFrame, inserts: DataFrame) -> DataFrame:
+def apply_posted_feed(postedjobs: DataFrame, expire_urls: DataFrame, inserts: DataFrame,
+                      url_rows: int | None = None) -> DataFrame:
     """Flag every published row whose url is listed, then add the inserts.
 
     Rows already flagged expired cannot change and skip the join. The url list
@@ -100,7 +101,7 @@ def apply_posted_feed(postedjobs: DataFrame, expire_urls: DataFrame, inserts: Da
     done = pj.where(F.coalesce(F.col("isExpired"), F.lit(False)))
     live = pj.where(~F.coalesce(F.col("isExpired"), F.lit(False)))
     urls, names = distinct_keys(expire_urls, ["url"], "_x_")
-    urls = sized_broadcast(urls).withColumn("_x", F.lit(True))
+    urls = sized_broadcast(urls, known_rows=url_rows).withColumn("_x", F.lit(True))
     flagged = (live.join(urls, null_safe_on(live, urls, ["url"], names), "left")
                .withColumn("isExpired", F.when(F.col("_x"), F.lit(True)).otherwise(F.col("isExpired")))
                .select(*POSTED_COLUMNS))
