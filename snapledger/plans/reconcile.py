@@ -142,6 +142,31 @@ def keep_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.keep_latest(diff.active_rows(tables.jobs(spark, tables_dir))).select(*JOBS_COLUMNS)
 
 
+def _jobs_in_storage_order(spark, tables_dir):
+    """History rows with `_scan_order`: their position in the stored files.
+
+    The older deduplication rules depend on storage order; Parquet row
+    position within the scan is that order here.
+    """
+    j = with_scan_locator(tables.jobs(spark, tables_dir))
+    return j.withColumn("_scan_order", F.col("_src").cast("bigint")).drop("_src")
+
+
+def keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older rule: the first stored active row per (jobTitle, issuer, location)."""
+    rows = diff.active_rows(_jobs_in_storage_order(spark, tables_dir))
+    return dedup.keep_first(rows, "_scan_order").select(*JOBS_COLUMNS)
+
+
+def collect_group_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older rule: gather each group's urls, keep the row of the first gathered url.
+
+    Adds `group_urls`, the number of rows gathered for the group.
+    """
+    rows = diff.active_rows(_jobs_in_storage_order(spark, tables_dir))
+    return dedup.collect_group_urls(rows, "_scan_order").select(*JOBS_COLUMNS, "group_urls")
+
+
 def rank_newest_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active history rows in stage 2's newest-first order, with positions."""
     return dedup.rank_newest_postings(diff.active_rows(tables.jobs(spark, tables_dir)))

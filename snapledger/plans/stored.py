@@ -50,3 +50,9 @@ def export_jobs_documents(spark: SparkSession, tables_dir: str, out_dir: str | N
     from snapledger.plans.context import state_root
     out = out_dir or f"{state_root(spark, 'export_jobs_documents', tables_dir)}/documents"
     return write_json_lines(tables.jobs(spark, tables_dir), out)
+
+
+def near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active postings whose descriptions are near copies of another posting's."""
+    from snapledger.operators.near_duplicates import near_duplicate_descriptions as near
+    return near(diff.active_rows(tables.jobs(spark, tables_dir)))
