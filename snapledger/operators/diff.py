@@ -30,9 +30,10 @@ def active_rows(stored: DataFrame) -> DataFrame:
 
     All columns are kept; the flag comes out as boolean false.
     """
+    # A plain comparison (not wrapped in coalesce) is pushed into the scan.
     if dict(stored.dtypes).get("isExpired") == "boolean":
         return stored.where(F.col("isExpired") == F.lit(False))
-    return stored.where(is_active("isExpired")).withColumn("isExpired", F.lit(False))
+    return stored.where(F.col("isExpired") == F.lit("False")).withColumn("isExpired", F.lit(False))
 
 
 def batch_websites(batch: DataFrame) -> DataFrame:
