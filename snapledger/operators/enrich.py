@@ -179,3 +179,28 @@ def listing_coverage(published_active: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("published"),
                  F.count_if(matched).alias("matched"))
             .withColumn("share", F.col("matched").cast("double") / F.col("published").cast("double")))
+
+
+def issuer_listing_conflicts(enriched: DataFrame) -> DataFrame:
+    """Employers whose postings resolve to more than one real listing id.
+
+    `enriched` holds postings with their `listingId` (from `enrich_postings`).
+    The employer is the stripped issuer name the matcher was asked about;
+    postings without a name or without a real match ('None', '[]') are left
+    out. One row per (issuer, listingId) of a conflicting employer, with the
+    postings behind it, the employer's number of listing ids and its matched
+    postings. Several ids for one employer usually mean a weak text match.
+
+    Counting runs as two aggregations on pre-aggregated rows, so an employer
+    with a large share of the postings is combined map-side before any
+    shuffle; nothing is collected into arrays.
+    """
+    lid = F.col("listingId")
+    named = (enriched.select(clean_field("issuer").alias("issuer"), "listingId")
+             .where((F.col("issuer") != F.lit("")) & lid.isNotNull() & ~lid.isin("None", "[]")))
+    per = named.groupBy("issuer", "listingId").agg(F.count(F.lit(1)).alias("postings"))
+    per_issuer = (per.groupBy("issuer")
+                  .agg(F.count(F.lit(1)).alias("listing_ids"), F.sum("postings").alias("issuer_postings"))
+                  .where(F.col("listing_ids") > 1))
+    return (per.join(per_issuer, "issuer")
+            .select("issuer", "listingId", "postings", "listing_ids", "issuer_postings"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.operators.joins import sized_broadcast
+from snapledger.operators.joins import anti_join, sized_broadcast
 from snapledger.operators.snapshots import snapshot_order, snapshot_sources
 from snapledger.schemas import JOBS_KEY
 
@@ -151,3 +151,39 @@ def approx_lifetime_quantiles(scrapes: DataFrame, accuracy: int = 10_000) -> Dat
     return (life.groupBy("website")
             .agg(F.count(F.lit(1)).alias("postings"), q.alias("_q"))
             .select("website", "postings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def partial_snapshot_expiries(scrapes: DataFrame, ratio: float = 0.5) -> DataFrame:
+    """What a suspected partial scrape would expire, so a guard can hold it back.
+
+    For every website snapshot flagged by `snapshot_size_drops`, the posting
+    versions (website plus the stage 1 match key) that the website's previous
+    snapshot listed and this one does not. Applied in arrival order, stage 1
+    expires exactly the stored active rows of these versions. `listed_copies`
+    is how often the previous snapshot listed the version.
+
+    The flagged pairs are few (one row per snapshot and website) and reach the
+    scrape rows through a size-checked broadcast; the version comparison is a
+    null-safe anti join on the full key, which spreads even a hot website.
+    """
+    src = snapshot_sources(scrapes)
+    w = Window.partitionBy("website").orderBy("received_at", "snapshot_id")
+    flagged = (src.withColumn("prev_snapshot_id", F.lag("snapshot_id").over(w))
+               .withColumn("prev_urls", F.lag("distinct_urls").over(w))
+               .where(F.col("prev_urls").isNotNull()
+                      & (F.col("distinct_urls") < F.lit(ratio) * F.col("prev_urls")))
+               .select(F.col("snapshot_id").alias("_f_snapshot"), F.col("website").alias("_f_website"),
+                       "prev_snapshot_id"))
+    flagged = sized_broadcast(flagged)
+    before = scrapes.join(flagged, (scrapes["snapshot_id"] == flagged["prev_snapshot_id"])
+                          & scrapes["website"].eqNullSafe(flagged["_f_website"]))
+    before = before.select(F.col("_f_snapshot").alias("snapshot_id"), "website", "prev_snapshot_id", *JOBS_KEY)
+    listed = (scrapes.join(flagged, (scrapes["snapshot_id"] == flagged["_f_snapshot"])
+                           & scrapes["website"].eqNullSafe(flagged["_f_website"]), "left_semi")
+              .select("snapshot_id", "website", *JOBS_KEY))
+    keys = ["snapshot_id", "website", *JOBS_KEY]
+    gone = anti_join(before, listed, keys)
+    return (gone.groupBy("snapshot_id", "website", "prev_snapshot_id", *JOBS_KEY)
+            .agg(F.count(F.lit(1)).alias("listed_copies"))
+            .select("snapshot_id", "website", "prev_snapshot_id", "url", "jobTitle", "description",
+                    "location", "postalCode", "postedDate", "listed_copies"))

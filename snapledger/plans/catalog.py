@@ -69,6 +69,7 @@ JOBS = {
     "site_churn": scraped.site_churn,
     "late_snapshots": scraped.late_snapshots,
     "snapshot_size_drops": scraped.snapshot_size_drops,
+    "partial_snapshot_expiries": scraped.partial_snapshot_expiries,
     "site_freshness": scraped.site_freshness,
     "approx_distinct_urls_per_site": scraped.approx_distinct_urls_per_site,
     "approx_lifetime_quantiles": scraped.approx_lifetime_quantiles,
@@ -78,6 +79,7 @@ JOBS = {
     "jobs_flag_audit": stored.jobs_flag_audit,
     "listing_coverage": stored.listing_coverage,
     "top_issuers": stored.top_issuers,
+    "issuer_listing_conflicts": stored.issuer_listing_conflicts,
     "near_duplicate_descriptions": stored.near_duplicate_descriptions,
     "export_jobs_documents": stored.export_jobs_documents,
 }

@@ -89,3 +89,8 @@ def approx_distinct_urls_per_site(spark: SparkSession, tables_dir: str) -> DataF
 def approx_lifetime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and p90 of posting lifetimes per website."""
     return timeline.approx_lifetime_quantiles(tables.scrapes(spark, tables_dir))
+
+
+def partial_snapshot_expiries(spark: SparkSession, tables_dir: str, ratio: float = 0.5) -> DataFrame:
+    """Versions a suspected partial snapshot would expire (see `snapshot_size_drops`)."""
+    return timeline.partial_snapshot_expiries(tables.scrapes(spark, tables_dir), ratio)

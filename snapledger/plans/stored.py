@@ -56,3 +56,10 @@ def near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFra
     """Active postings whose descriptions are near copies of another posting's."""
     from snapledger.operators.near_duplicates import near_duplicate_descriptions as near
     return near(diff.active_rows(tables.jobs(spark, tables_dir)))
+
+
+def issuer_listing_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employers of active postings that resolve to more than one listing id."""
+    from snapledger.plans.reconcile import matcher_for
+    rows = diff.active_rows(tables.jobs(spark, tables_dir))
+    return enrich.issuer_listing_conflicts(enrich.enrich_postings(rows, matcher_for(spark, tables_dir)))
