@@ -15,7 +15,7 @@ bucket with and how many other postings share one of its buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 3
@@ -36,8 +36,8 @@ def with_shingles(df: DataFrame, text_col: str, n: int = SHINGLE_WORDS) -> DataF
     return out.withColumn("_shingles", sets).drop("_words", "_grams")
 
 
-def minhash_bands(df: DataFrame, text_col: str, num_bands: int = 8, rows_per_band: int = 4) -> DataFrame:
-    """Explode each row into (band, bucket) pairs from MinHash signatures.
+def minhash_signatures(df: DataFrame, text_col: str, num_hashes: int) -> DataFrame:
+    """The other columns of `df` plus `_sig`: `num_hashes` MinHash values of the text.
 
     Shingles are exploded to rows so that the hash functions run as
     code-generated column expressions, and each signature value is the
@@ -45,16 +45,34 @@ def minhash_bands(df: DataFrame, text_col: str, num_bands: int = 8, rows_per_ban
     """
     keys = [c for c in df.columns if c != text_col]
     sh = with_shingles(df, text_col).select(*keys, F.explode("_shingles").alias("_s"))
-    n = num_bands * rows_per_band
-    sig = sh.groupBy(*keys).agg(*[F.min(F.xxhash64(F.lit(k), F.col("_s"))).alias(f"_h{k}") for k in range(n)])
+    sig = sh.groupBy(*keys).agg(*[F.min(F.xxhash64(F.lit(k), F.col("_s"))).alias(f"_h{k}")
+                                  for k in range(num_hashes)])
+    return sig.select(*keys, F.array(*[F.col(f"_h{k}") for k in range(num_hashes)]).alias("_sig"))
+
+
+def signature_bands(sig: DataFrame, num_bands: int, rows_per_band: int) -> DataFrame:
+    """Explode rows with a `_sig` column into (band, bucket) pairs."""
+    keys = [c for c in sig.columns if c != "_sig"]
     bands = [F.struct(F.lit(b).alias("band"),
-                      F.xxhash64(F.lit(b), *[F.col(f"_h{k}") for k in range(b * rows_per_band, (b + 1) * rows_per_band)])
+                      F.xxhash64(F.lit(b), *[F.col("_sig")[k] for k in range(b * rows_per_band, (b + 1) * rows_per_band)])
                       .alias("bucket"))
              for b in range(num_bands)]
     out = sig.select(*keys, F.explode(F.array(*bands)).alias("_b"))
     return out.select(*keys, F.col("_b.band").alias("band"), F.col("_b.bucket").alias("bucket"))
 
 
+def minhash_bands(df: DataFrame, text_col: str, num_bands: int = 8, rows_per_band: int = 4) -> DataFrame:
+    """Explode each row into (band, bucket) pairs from MinHash signatures."""
+    sig = minhash_signatures(df, text_col, num_bands * rows_per_band)
+    return signature_bands(sig, num_bands, rows_per_band)
+
+
+def signature_similarity(a: Column, b: Column) -> Column:
+    """Share of equal positions of two signatures: an estimate of Jaccard similarity."""
+    same = F.zip_with(a, b, lambda x, y: F.when(x == y, F.lit(1)).otherwise(F.lit(0)))
+    return F.aggregate(same, F.lit(0), lambda acc, x: acc + x) / F.size(a)
+
+
 def near_duplicate_descriptions(active: DataFrame, num_bands: int = 8, rows_per_band: int = 4) -> DataFrame:
     """Active postings whose description shares a MinHash bucket with another posting.
 

@@ -81,5 +81,6 @@ JOBS = {
     "top_issuers": stored.top_issuers,
     "issuer_listing_conflicts": stored.issuer_listing_conflicts,
     "near_duplicate_descriptions": stored.near_duplicate_descriptions,
+    "repost_groups": stored.repost_groups,
     "export_jobs_documents": stored.export_jobs_documents,
 }

@@ -63,3 +63,11 @@ def issuer_listing_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from snapledger.plans.reconcile import matcher_for
     rows = diff.active_rows(tables.jobs(spark, tables_dir))
     return enrich.issuer_listing_conflicts(enrich.enrich_postings(rows, matcher_for(spark, tables_dir)))
+
+
+def repost_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active postings linked into repost groups by key or near-copy descriptions."""
+    from snapledger.operators.reposts import repost_groups as groups
+    from snapledger.session import checkpoint_root
+    checkpoint_root(spark)
+    return groups(diff.active_rows(tables.jobs(spark, tables_dir)))
