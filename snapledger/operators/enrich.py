@@ -92,10 +92,18 @@ class TableMatcher:
     Repeated answer rows for the same request count once.
     """
 
-    def __init__(self, answers: DataFrame):
+    def __init__(self, answers: DataFrame, parsed: DataFrame | None = None):
         self.answers = answers
+        self._parsed = parsed
+
+    def with_parsed(self, parsed: DataFrame) -> "TableMatcher":
+        """The same matcher over answers already parsed by `answer_table` (and
+        written once), so jobs that resolve many batches parse the JSON once."""
+        return TableMatcher(self.answers, parsed)
 
     def answer_table(self) -> DataFrame:
+        if self._parsed is not None:
+            return self._parsed
         one = self.answers.groupBy(*MATCH_REQUEST_FIELDS).agg(F.min("response").alias("response"))
         res = results_object(F.col("response"))
         return one.select(
