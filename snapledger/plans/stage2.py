@@ -54,11 +54,17 @@ class PublishChanges:
     has_active: bool
 
 
-def publish_changes(jobs: DataFrame, postedjobs: DataFrame, matcher, run_id: str) -> PublishChanges:
-    """Compute what stage 2 inserts and which urls it expires."""
+def publish_changes(jobs: DataFrame, postedjobs: DataFrame, matcher, run_id: str,
+                    has_active: bool | None = None) -> PublishChanges:
+    """Compute what stage 2 inserts and which urls it expires.
+
+    `has_active`, when the caller already knows whether `jobs` holds active
+    rows, saves the check.
+    """
     check_match_inputs(jobs)
     active = active_rows(jobs)
-    has_active = not active.isEmpty()
+    if has_active is None:
+        has_active = not active.isEmpty()
     candidates = keep_latest(active)
     published = active_rows(with_posted_columns(postedjobs))
     if not has_active:
