@@ -2,9 +2,9 @@
 
 The lexicon holds the terms whose inverse document frequency lies in a band:
 neither words that nearly every document has nor ones found hardly anywhere.
-A text's distinct lexicon terms are sorted and hashed. One changed term would
-change that hash, so the same is done for random parts of the lexicon, from a
-quarter of it down to a few terms in ten thousand, sixteen parts of each size.
+It is cut at random into sixteen parts, and each part into smaller ones down to
+a few terms in ten thousand. A text's distinct terms in a part are sorted and
+hashed. One changed term changes the hashes of its parts only.
 Short texts have terms in the large parts, long ones also in the small parts,
 and some part stays free of an edit.
 
@@ -23,8 +23,6 @@ texts only.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +31,7 @@ from snapledger.session import checkpoint_root
 COMMONEST = 0.1  # a lexicon term occurs in at most this share of documents
 RAREST = 20_000  # and in at least one of so many, and two in all
 PARTS = 16
-DENSITIES = [2, 4, 6, 8, 10, 12]  # a part holds one of 2^d lexicon terms
+DENSITIES = [0, 2, 4, 6, 8]  # a smaller part holds one of 2^d terms of its part
 DIGITS = 3  # hexadecimal digits of a part's hash
 NONE = "-" * DIGITS
 
@@ -51,59 +49,50 @@ def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
     return used.where((F.col("count") >= max(2, total / RAREST)) & (F.col("count") <= max(2, total * COMMONEST))).select("term")
 
 
-def in_part(density: int, number: int) -> Callable[[Column], Column]:
-    """Whether a term belongs to the numbered part that holds one of 2^density terms."""
-    bits = F.lit((1 << density) - 1)
-    if number < 8:
-        return lambda term: F.shiftrightunsigned(term, 6 * number + 1).bitwiseAND(bits) == 0
-    return lambda term: F.shiftrightunsigned(F.xxhash64(term), 6 * (number - 8) + 1).bitwiseAND(bits) == 0
-
-
-def fingerprint(terms: DataFrame, column: str) -> DataFrame:
-    """Replace `column`, sorted lexicon terms, by the fingerprint they give."""
-    others = [F.col(c) for c in terms.columns if c != column]
-    parts, work = {(0, r): column for r in range(PARTS)}, terms
-    for before, density in zip([0, *DENSITIES], DENSITIES):
-        new = {}
-        for r in range(PARTS):
-            parts[density, r] = f"_part_{density}_{r}"
-            new[parts[density, r]] = F.filter(parts[before, r], in_part(density, r))
-        work = work.withColumns(new)
-    digits = lambda c: F.lower(F.lpad(F.hex(F.xxhash64(c)), 16, "0"))
-    hashes = [F.when(F.size(parts[d, r]) > 0, F.right(digits(parts[d, r]), F.lit(DIGITS))).otherwise(NONE)
-              for d in DENSITIES for r in range(PARTS)]
-    return work.select(*others, F.concat(digits(column), *hashes).alias(column))
-
-
-def with_fingerprints(docs: DataFrame, texts: dict[str, str], terms: DataFrame) -> DataFrame:
+def with_fingerprints(docs: DataFrame, texts: dict[str, str], terms: DataFrame, part: str = "doc_id") -> DataFrame:
     """Add a fingerprint for each text column; `texts` maps new columns to text columns.
 
-    `docs` should be partitioned by its doc_id: then the terms of a document
-    are filtered and put together where it lies.
+    `docs` should be partitioned by its column `part`: then the terms of a
+    document are filtered and put together where it lies.
     """
-    key = F.xxhash64(*texts.values())
+    key = F.xxhash64(*docs.columns)  # all columns, so that both uses of docs share one shuffle
     lists = F.array(*[term_hashes(F.col(t)) for t in texts.values()])
-    band = (docs.select("doc_id", key.alias("key"), F.posexplode(lists).alias("which", "terms"))
-            .select("doc_id", "key", "which", F.explode("terms").alias("term"))
-            .join(F.broadcast(terms), "term")
-            .groupBy("doc_id", "key", "which").agg(F.array_sort(F.collect_set("term")).alias("found")))
-    found = (fingerprint(band, "found").groupBy(F.col("doc_id").alias("_doc_id"), F.col("key").alias("_key"))
-             .agg(*[F.max(F.when(F.col("which") == k, F.col("found"))).alias(f"_found_{k}") for k in range(len(texts))]))
-    plain = lambda t: F.concat(F.lower(F.lpad(F.hex(F.xxhash64(t)), 16, "0")), F.lit(NONE * PARTS * len(DENSITIES)))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (key == F.col("_key")), "left")
-    return joined.select(*[docs[c] for c in docs.columns],
-                         *[F.coalesce(f"_found_{k}", plain(t)).alias(out) for k, (out, t) in enumerate(texts.items())])
+    place = [F.col("part"), F.col("key"), F.col("which")]
+    found = (docs.select(F.col(part).alias("part"), key.alias("key"), F.posexplode(lists).alias("which", "terms"))
+             .select(*place, F.explode("terms").alias("term"))
+             .join(F.broadcast(terms), "term")
+             .groupBy(*place, F.pmod("term", F.lit(PARTS)).cast("int").alias("number"))
+             .agg(F.array_sort(F.collect_set("term")).alias("own")))
+    rarer = lambda d: F.filter("own", lambda t: F.shiftright(t, 8).bitwiseAND(F.lit((1 << d) - 1)) == 0)
+    hashes = [F.when(F.size(x) > 0, F.right(F.lower(F.hex(F.xxhash64(x))), F.lit(DIGITS))).otherwise(NONE)
+              for x in map(rarer, DENSITIES)]
+    numbered = F.map_from_entries(F.collect_list(F.struct("number", F.concat(*[F.lpad(h, DIGITS, "0") for h in hashes]))))
+    joined = (found.groupBy(*place).agg(numbered.alias("parts"), F.bit_xor(F.xxhash64("number", "own")).alias("whole"))
+              .select(*place, F.concat(digits("whole"), F.array_join(F.transform(
+                  F.sequence(F.lit(0), F.lit(PARTS - 1)),
+                  lambda k: F.coalesce(F.col("parts")[k], F.lit(NONE * len(DENSITIES)))), "")).alias("f"))
+              .groupBy(F.col("part").alias("_part"), F.col("key").alias("_key"))
+              .agg(*[F.max(F.when(F.col("which") == k, F.col("f"))).alias(f"_found_{k}") for k in range(len(texts))]))
+    plain = lambda t: F.concat(digits(t), F.lit(NONE * PARTS * len(DENSITIES)))
+    # a comparison that isn't a join key leaves the rows where they are
+    both = docs.join(joined, docs[part].eqNullSafe(F.col("_part")) & (key.bitwiseXOR(F.col("_key")) == 0), "left")
+    return both.select(*[docs[c] for c in docs.columns],
+                       *[F.coalesce(f"_found_{k}", plain(t)).alias(out) for k, (out, t) in enumerate(texts.items())])
+
+
+def digits(column: str) -> Column:
+    """The hash of a column as 16 hexadecimal digits."""
+    return F.lower(F.lpad(F.hex(F.xxhash64(column)), 16, "0"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1."""
-    levels = []
+    numbers, levels = F.sequence(F.lit(0), F.lit(PARTS - 1)), []
     for k in range(len(DENSITIES)):
-        at = [16 + DIGITS * (k * PARTS + r) + 1 for r in range(PARTS)]
-        pairs = [(F.substring(a, i, DIGITS), F.substring(b, i, DIGITS)) for i in at]
-        used = sum((((x != NONE) | (y != NONE)).cast("int") for x, y in pairs), F.lit(0))
-        same = sum((((x == y) & (x != NONE)).cast("int") for x, y in pairs), F.lit(0))
-        levels.append(F.when(used >= PARTS // 2, same / used))
+        at = lambda text, r, k=k: F.substring(text, r * (DIGITS * len(DENSITIES)) + 17 + DIGITS * k, F.lit(DIGITS))
+        used = F.filter(numbers, lambda r: (at(a, r) != NONE) | (at(b, r) != NONE))
+        same = F.filter(used, lambda r: at(a, r) == at(b, r))
+        levels.append(F.when(F.size(used) >= PARTS // 4, F.size(same) / F.size(used)))
     return F.when(a == b, 1.0).otherwise(F.coalesce(F.greatest(*levels), F.lit(0.0)))
 
 
@@ -123,18 +112,24 @@ def following(ids: DataFrame) -> DataFrame:
             .select("doc_id", F.coalesce("next_id", "after").alias("next_id")))
 
 
-def with_edited_text(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_id, edited): the last third replaced by the start of the next document."""
-    base = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("doc_id")
+def with_edited_text(docs: DataFrame, order: DataFrame) -> DataFrame:
+    """(part, doc_id, text, edited): the last third replaced by the start of the next document.
+
+    `order` comes from `following`. The texts are shuffled once, by `part`, a
+    hash of the id; of the next texts only the part needed is.
+    """
+    part = lambda c: F.xxhash64(c).alias("part")
+    base = docs.select(part("doc_id"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("part")
     lengths = docs.groupBy("doc_id").agg(F.max(F.coalesce(F.char_length("text"), F.lit(0))).alias("n"))
-    wanted = following(docs).join(lengths, "doc_id").select(F.col("doc_id").alias("target"), "next_id", F.floor(F.col("n") / 3).cast("int").alias("third"))
-    heads = (base.join(wanted, F.col("doc_id") == F.col("next_id"))
-             .select(F.col("target").alias("doc_id"), "next_id", F.left("text", F.col("third")).alias("head"))
-             .groupBy("doc_id").agg(F.min("next_id").alias("next_id"), F.min("head").alias("head")))
+    wanted = (order.join(lengths, order["doc_id"].eqNullSafe(lengths["doc_id"])).drop(lengths["doc_id"])
+              .select(part("next_id"), F.xxhash64("doc_id").alias("target"), "next_id", F.floor(F.col("n") / 3).cast("int").alias("third")))
+    heads = (base.join(wanted, "part").where(F.col("doc_id").eqNullSafe(F.col("next_id")))
+             .select(F.col("target").alias("part"), F.left("text", F.col("third")).alias("head"))
+             .groupBy("part").agg(F.min("head").alias("head")))
     length = F.char_length("text")
     third = F.floor(length / 3).cast("int")
-    return base.join(heads, "doc_id", "left").select(
-        "doc_id", "text", "next_id",
+    return base.join(heads, "part", "left").select(
+        "part", "doc_id", "text",
         F.concat(F.left("text", length - third), F.left(F.coalesce("head", F.lit("")), third)).alias("edited"))
 
 
@@ -145,12 +140,14 @@ def imatch_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     checkpoint_root(spark)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    marked = with_fingerprints(with_edited_text(docs), {"fingerprint": "text", "edited_fingerprint": "edited"}, lexicon(docs))
+    order = following(docs).checkpoint()
+    marked = with_fingerprints(with_edited_text(docs, order), {"fingerprint": "text", "edited_fingerprint": "edited"},
+                               lexicon(docs), part="part")
     marked = marked.select("doc_id", F.char_length("text").cast("long").alias("n_chars"),
-                           F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-                           "next_id").checkpoint()
+                           F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint").checkpoint()
     others = marked.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
-    return marked.join(others, "next_id", "left").select(
+    after = order.join(others, "next_id").select(F.col("doc_id").alias("_id"), "next_fingerprint")
+    return marked.join(after, F.col("doc_id") == F.col("_id"), "left").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         F.coalesce(likeness(F.col("fingerprint"), F.col("next_fingerprint")), F.lit(0.0)).alias("near_next"))

@@ -38,10 +38,10 @@ def test_odd_rows(spark):
     got = imatch.with_fingerprints(docs.fillna("", "text"), {"out": "text"}, imatch.lexicon(docs)).collect()
     by_id = {r.doc_id: r.out for r in got}
     assert len(got) == len(rows) and by_id[5] == by_id[6] and len({by_id[i] for i in (2, 3, 4, 5, 7)}) == 5
-    changed = imatch.with_edited_text(docs).collect()
+    changed = imatch.with_edited_text(docs, imatch.following(docs)).collect()
     assert len(changed) == len(rows)
     assert {r.doc_id: r.edited for r in changed} == edited({r[0]: r[1] for r in rows})
-    assert imatch.with_edited_text(docs.limit(0)).count() == 0
+    assert imatch.with_edited_text(docs.limit(0), imatch.following(docs.limit(0))).count() == 0
 
 
 def test_likeness_falls_with_the_edit(spark):
