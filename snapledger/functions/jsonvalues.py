@@ -18,6 +18,20 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(c)
 
 
+def object_members(text: Column | str, value_type: str = "variant") -> Column:
+    """JSON text of an object as MAP<STRING, value_type>; null for anything else.
+
+    Takes texts of any length that Spark can hold in a string. The text is
+    parsed inside an outer object whose last member must still be there, so
+    text after the object makes it invalid.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    outer = F.from_json(F.concat(F.lit('{"v":'), c, F.lit(',"_end_":{}}')),
+                        f"map<string,map<string,{value_type}>>", {"maxStringLen": "2000000000"})
+    whole = (F.size(outer) == 2) & F.map_contains_key(outer, "v") & F.map_contains_key(outer, "_end_")
+    return F.when(whole, outer["v"])
+
+
 def at(v: Column, path: str) -> Column:
     """Sub-value at a JSON path as VARIANT (SQL null when absent)."""
     return F.try_variant_get(v, path, "variant")
