@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.schemas import EARLIEST_KEY, LATEST_KEY
+from snapledger.session import checkpoint_root
 
 
 def newest_first_order() -> list[Column]:
@@ -41,7 +42,9 @@ def rank_newest_postings(active: DataFrame, partitions: int | None = None) -> Da
               .repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranked = ranked.withColumn("_pid", F.shiftright(F.col("_mid"), 33))
+    # Range bounds are sampled anew each time a plan runs, so the sorted rows are stored before they are counted.
+    checkpoint_root(spark)
+    ranked = ranked.withColumn("_pid", F.shiftright(F.col("_mid"), 33)).checkpoint()
     sizes = {r["_pid"]: r["n"] for r in ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, acc = {}, 0
     for pid in sorted(sizes):
