@@ -6,10 +6,13 @@ import hashlib
 import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from snapledger.session import checkpoint_root
 from snapledger.sources.store import TableStore
 
+TABLES = ["jobs", "listing_matches", "messages", "postedjobs", "scrapes"]
+
 # Storage date stamped on rows inserted by a run when the caller names none.
 # Pinned (not "today") so that a rerun of the same inputs writes the same rows.
 DEFAULT_RUN_DATE = "2026-07-01"
@@ -27,5 +30,14 @@ def state_root(spark: SparkSession, job: str, tables_dir: str, *params) -> str:
     return f"{checkpoint_root(spark)}/snapledger/{job}/{digest}"
 
 
+def input_version(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever a file of the input tables is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{tables_dir}/{{{','.join(TABLES)}}}.parquet"))
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def job_store(spark: SparkSession, job: str, tables_dir: str, *params) -> TableStore:
-    return TableStore(spark, state_root(spark, job, tables_dir, *params))
+    """The job's store for the tables as they are now: changed tables start a new run."""
+    return TableStore(spark, state_root(spark, job, tables_dir, input_version(spark, tables_dir), *params))

@@ -47,8 +47,8 @@ def export_jobs_documents(spark: SparkSession, tables_dir: str, out_dir: str | N
 
     Returns (_id, document) read back from the written text files.
     """
-    from snapledger.plans.context import state_root
-    out = out_dir or f"{state_root(spark, 'export_jobs_documents', tables_dir)}/documents"
+    from snapledger.plans.context import input_version, state_root
+    out = out_dir or f"{state_root(spark, 'export_jobs_documents', tables_dir, input_version(spark, tables_dir))}/documents"
     return write_json_lines(tables.jobs(spark, tables_dir), out)
 
 
