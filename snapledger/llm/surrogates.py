@@ -48,9 +48,9 @@ SYLLABLES = {"latin": "ba be bo da de do fa fe ka ke ko la le li lo ma me mi mo
 
 ALL_GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 GIVEN = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{ALL_GIVEN})(?= \p{{Lu}}\p{{Ll}})"
-SURNAME = (rf"(?<=(?<!\p{{L}})(?:{ALL_GIVEN}|(?:{TITLES.replace(' ', '|')})\.?) )"
+SURNAME = (rf"(?<= )(?=\p{{Lu}}\p{{Ll}})(?<=(?<!\p{{L}})(?:{ALL_GIVEN}|(?:{TITLES.replace(' ', '|')})\.?) )"
            rf"(?!(?:{ALL_GIVEN})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}{{1,30}}(?:-\p{{Lu}}\p{{Ll}}{{1,30}})?")
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 HEX_KEY = r"(?<![0-9A-Za-z])(?=[a-f]{0,40}[0-9])[0-9a-f]{32,128}(?![0-9A-Za-z])"
 IP_ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 NUMBERS = [r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",  # phone, international
@@ -58,7 +58,9 @@ NUMBERS = [r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",  # phone
            r"(?<![\d.-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\d.]?\d)",  # card
            r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",  # social security
            r"(?<![0-9A-Z])[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,4})?(?!\d)"]  # bank account
-PERSONAL = "|".join([EMAIL, HEX_KEY, IP_ADDRESS, *NUMBERS, SURNAME, GIVEN])
+CODES = "|".join([EMAIL, HEX_KEY, IP_ADDRESS, *NUMBERS])  # each has a digit or an @
+PEOPLE = f"{SURNAME}|{GIVEN}"
+PERSONAL = f"{CODES}|{PEOPLE}"
 
 
 def one_of(choices: list[str], number: Column) -> Column:
@@ -148,7 +150,8 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """`docs` with the personal data in its column `text` replaced; n_chars follows if there is one."""
     checkpoint_root(docs.sparkSession)
     body = F.col(text)
-    personal = F.coalesce(body.rlike(PERSONAL), F.lit(False))
+    # Most texts have neither digit nor @, which is quicker to see than the whole pattern is to try.
+    personal = F.coalesce((body.rlike("[0-9@]") & body.rlike(CODES)) | body.rlike(PEOPLE), F.lit(False))
     surnames = F.array_distinct(F.regexp_extract_all(body, F.lit(SURNAME), F.lit(0)))
     pattern = F.when(F.size(surnames) > 0, F.concat(
         F.lit(PERSONAL + r"|(?<!\p{L})(?:"), F.array_join(surnames, "|"), F.lit(r")(?!\p{L})"))).otherwise(PERSONAL)
