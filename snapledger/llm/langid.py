@@ -104,9 +104,12 @@ def learn_profiles(labelled: DataFrame, per_language: int = 1000, max_languages:
     cost of learning doesn't grow with the table.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages = (known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    taken = (known.select("lang", "doc_id").join(F.broadcast(languages), "lang")
+    languages = (known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages))
+    spread = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007))
+    order = Window.partitionBy("lang").orderBy(spread, "doc_id")
+    # Twice the share needed is enough to rank, so a frequent language doesn't fill one task.
+    near = spread * F.col("count") <= 2.0 * per_language * 1_000_000_007
+    taken = (known.select("lang", "doc_id").join(F.broadcast(languages), "lang").where(near)
              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
              .select("lang", "doc_id").distinct())
     sample = known.select("lang", "doc_id", "text").join(F.broadcast(taken), ["lang", "doc_id"])
