@@ -7,8 +7,9 @@ concentration steps over all rows: measure each row's Mahalanobis distance,
 keep the nearest three quarters, estimate again. A row further away than the
 limit is rejected.
 
-Only sums per group are shuffled, so a source with a third of all rows is no
-burden. Groups of fewer than `SMALL_GROUP` rows are joined per language, and
+A group's rows are spread over `SALTS` keys where they meet its estimates, and
+summed up before the sums are shuffled, so a source with a third of all rows is
+no burden. Groups of fewer than `SMALL_GROUP` rows are joined per language, and
 those still smaller in one. A floor under the variances keeps one odd line
 from counting as an outlier where all other texts have none.
 
@@ -32,6 +33,7 @@ from snapledger.session import checkpoint_root
 SMALL_GROUP = 200
 KEPT_SHARE = 0.75
 STEPS = 4
+SALTS = 32
 # Least standard deviation of each entry of the vector.
 FLOORS = {"word_length": 0.1, "symbols": 0.05, "repeated_lines": 0.15, "repeated_runs": 0.15, "upper_case": 0.12, "variety": 0.1}
 # Squared distance beyond which one in 100 million rows of a normal distribution in six dimensions lies.
@@ -87,6 +89,12 @@ def estimates(rows: DataFrame) -> DataFrame:
     return sums.select("grp", "centre", inverse("spread").alias("inverse"))
 
 
+def with_group(rows: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one row per group to `rows`, which have a column salt below `SALTS`."""
+    copies = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(copies, ["grp", "salt"], how)
+
+
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """Minimum covariance determinant estimates of each group, by concentration steps from the medians."""
     size = len(FLOORS)
@@ -94,9 +102,9 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     found = rows.groupBy("grp").agg(F.array(*[F.percentile_approx(F.col("x")[k], 0.5, 1000) for k in range(size)]).alias("centre"))
     found = found.withColumn("inverse", F.array(*map(F.lit, floors))).checkpoint()
     for _ in range(STEPS):
-        measured = rows.join(found, "grp").select("grp", "x", squared_distance().alias("d"))
+        measured = with_group(rows, found).select("grp", "salt", "x", squared_distance().alias("d"))
         bounds = measured.groupBy("grp").agg(F.percentile_approx("d", KEPT_SHARE, 1000).alias("bound"))
-        found = estimates(measured.join(bounds, "grp").where(F.col("d") <= F.col("bound"))).checkpoint()
+        found = estimates(with_group(measured, bounds).where(F.col("d") <= F.col("bound"))).checkpoint()
     return found
 
 
@@ -113,12 +121,13 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         name("lang", "source").alias("own"),
         F.when(F.col("count") >= SMALL_GROUP, name("lang", "source"))
         .when(F.col("rest") >= SMALL_GROUP, name("lang")).otherwise("all").alias("grp"))
-    grouped = rows.withColumn("own", name("lang", "source")).join(groups, "own", "left").drop("own").checkpoint()
-    found = robust_estimates(grouped.where(~F.col("base_failed")).select("grp", "x"))
-    return (grouped.join(found, "grp", "left")
+    grouped = rows.withColumn("own", name("lang", "source")).join(groups, "own", "left").drop("own").withColumn(
+        "salt", F.pmod(F.xxhash64("doc_id", "x"), F.lit(SALTS)).cast("int")).checkpoint()
+    found = robust_estimates(grouped.where(~F.col("base_failed")).select("grp", "salt", "x"))
+    return (with_group(grouped, found, "left")
             .withColumn("distance", F.when(~F.col("base_failed"), squared_distance()))
             .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= LIMIT))
-            .drop("grp", "x", "centre", "inverse"))
+            .drop("grp", "salt", "x", "centre", "inverse"))
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
