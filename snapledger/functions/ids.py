@@ -26,6 +26,15 @@ def with_scan_locator(df: DataFrame, prefix: Column | None = None) -> DataFrame:
     return df.withColumn(LOCATOR, loc)
 
 
+def with_storage_order(df: DataFrame, name: str) -> DataFrame:
+    """Add the place of each row in the stored files: by file name, then by row.
+
+    Must be applied directly on a file scan. Spark reads large files first, so
+    the order of its partitions isn't that of the files.
+    """
+    return df.withColumn(name, F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
 def derived_id(run_id: str, locator: Column | str) -> Column:
     """Deterministic id text for a row inserted by run `run_id`."""
     loc = F.col(locator) if isinstance(locator, str) else locator

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.ids import with_scan_locator
+from snapledger.functions.ids import with_scan_locator, with_storage_order
 from snapledger.functions.summary import run_summary_string
 from snapledger.operators import dedup, diff, enrich, snapshots
 from snapledger.operators.joins import anti_join, semi_join
@@ -108,8 +108,7 @@ def sync_jobs(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_
         jobs = tables.jobs(spark, tables_dir)
         order_col = None
         if expire == "first_match":
-            jobs = with_scan_locator(jobs).withColumnRenamed("_src", "_scan_order")
-            jobs = jobs.withColumn("_scan_order", F.col("_scan_order").cast("bigint"))
+            jobs = with_storage_order(jobs, "_scan_order")
             order_col = "_scan_order"
         w = store.begin(run_id)
         c = write_stage1(w, batch, jobs, run_id, run_date, expire, order_col)
@@ -143,13 +142,8 @@ def keep_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _jobs_in_storage_order(spark, tables_dir):
-    """History rows with `_scan_order`: their position in the stored files.
-
-    The older deduplication rules depend on storage order; Parquet row
-    position within the scan is that order here.
-    """
-    j = with_scan_locator(tables.jobs(spark, tables_dir))
-    return j.withColumn("_scan_order", F.col("_src").cast("bigint")).drop("_src")
+    """History rows with `_scan_order`, on which the older deduplication rules depend."""
+    return with_storage_order(tables.jobs(spark, tables_dir), "_scan_order")
 
 
 def keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,12 +42,16 @@ class _Fs:
         return bool(fs.exists(p))
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a new file that is there whole or not at all."""
         fs, p = self._p(path)
-        out = fs.create(p, False)
+        _, draft = self._p(f"{path}.{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if fs.exists(p) or not fs.rename(draft, p):
+            raise FileExistsError(f"{path} is there already or can't be written")
 
     def read_text(self, path: str) -> str:
         fs, p = self._p(path)

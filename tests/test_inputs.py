@@ -3,12 +3,16 @@
 import json
 import shutil
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from snapledger.functions.timestamps import epoch_ms_from_iso, utc_date
 from snapledger.operators import messages as M
 from snapledger.plans import intake, reconcile, stored
+from snapledger.sources.store import TableStore
+from snapledger.streaming.sync_stream import StreamSync
 
 
 def flat(payload):
@@ -58,3 +62,38 @@ def test_jobs_notice_new_input(spark, tmp_path):
     spark.read.parquet(str(tables / "jobs.parquet")).limit(3).write.mode("append").parquet(str(tables / "jobs.parquet"))
     assert intake.ingest_messages(spark, str(tables)).count() == rows + 1
     assert stored.export_jobs_documents(spark, str(tables)).count() == documents + 3
+
+
+@pytest.mark.parametrize("job", [reconcile.keep_first, reconcile.collect_group_urls, reconcile.sync_jobs_first_match])
+def test_storage_order_is_that_of_the_files(spark, tmp_path, job):
+    whole = pq.read_table(f"{sf_dir('sf0.01')}/jobs.parquet")
+    folder = tmp_path / "jobs.parquet"
+    folder.mkdir()
+    cuts = [0, 50, whole.num_rows // 3, whole.num_rows]  # the largest file, which Spark reads first, comes last
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        pq.write_table(whole.slice(a, b - a), folder / f"part-{k}.parquet")
+    shutil.copyfile(f"{sf_dir('sf0.01')}/scrapes.parquet", tmp_path / "scrapes.parquet")
+    rows = lambda path: sorted(map(tuple, job(spark, path).select("_id", "isExpired").collect()))
+    assert rows(str(tmp_path)) == rows(sf_dir("sf0.01"))
+
+
+def test_interrupted_commit_leaves_the_run_open(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    (tmp_path / "runs" / "r1").mkdir(parents=True)
+    (tmp_path / "runs" / "r1" / "_COMMITTED.draft").touch()
+    assert store.committed_runs() == []
+    store.begin("r1").commit(n=1)
+    assert store.committed_runs() == ["r1"] and store.metadata("r1")["n"] == 1
+    with pytest.raises(RuntimeError):
+        store.begin("r1")
+
+
+def test_stream_resumes_from_the_last_applied_message(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    start = lambda: StreamSync(spark, store, None, None, None)
+    store.begin("m9").commit(state="m9", step=1)
+    store.begin("m3").commit(state="m3", step=2)  # a late message with a lower offset
+    assert start()._state() == "m3"
+    start().apply(None, {"msg_offset": 12, "accepted": False, "decodable": False, "form": "invalid"})
+    resumed = start()
+    assert resumed._state() == "m3" and resumed._last[0] not in ("m3", "m9") and resumed._step == 3
