@@ -13,8 +13,12 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements that stand within a line of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr".split())
+MATH = set("maction math menclose merror mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+           "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+INLINE |= MATH
+ANNOTATIONS = {"annotation", "annotation-xml"}  # a formula once more, in another notation
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = set("head iframe math noscript object script select style svg template textarea title".split())
+SKIPPED = set("head iframe noscript object script select style svg template textarea title".split())
 RAW = set("iframe noscript script style textarea title".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
@@ -73,6 +77,11 @@ def leaf_blocks(html: str | None) -> list[Block]:
         if tag == "br":
             text(" ")
             continue
+        if tag in ANNOTATIONS and any(e.tag == "math" for e in stack):
+            if not match[1] and not match[3].endswith("/"):
+                end = re.compile(rf"</{tag}\s*>|(?=</math\s*>)", re.I).search(html, at)
+                at = end.end() if end else at
+            continue
         if tag not in INLINE:
             finish()
         if match[1]:
@@ -94,7 +103,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
         names = frozenset(p.lower() for m in NAMED.finditer(attributes) for value in m.groups() if value
                           for p in NAME_PART.findall(value))
         skipped = tag in SKIPPED or bool(stack and stack[-1].skipped) or bool(attributes and HIDDEN.search(attributes))
-        if not attributes.endswith("/") or tag not in ("svg", "math"):
+        if not attributes.endswith("/") or tag != "svg" and tag not in MATH:
             stack.append(Element(tag, names, skipped))
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)

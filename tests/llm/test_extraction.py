@@ -17,6 +17,14 @@ def test_blocks_of_broken_and_odd_markup():
     assert len(texts("<div>" * 3000 + "deep" + "<p>x" * 3000)) == 3001
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = ("<math><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup><mspace width='1em'/><mo>=</mo><mn>4</mn></mrow>"
+               "<annotation encoding='application/x-tex'>x^2=4</annotation>"
+               "<annotation-xml encoding='MathML-Content'><apply><eq/><ci>x</ci></apply></annotation-xml></semantics></math>")
+    assert [b.text for b in leaf_blocks(f"<p>If {formula} holds, <b>x</b> is even.</p><p>Next</p>")] == ["If x2=4 holds, x is even.", "Next"]
+    assert [b.text for b in leaf_blocks("<p>a <math><mi>y</mi><annotation>never closed</math> b</p>")] == ["a y b"]
+
+
 def test_labels_fit_blocks_and_held_out_pages_are_decoded():
     pages = labelled_pages(200, seed=99)
     right = total = 0
