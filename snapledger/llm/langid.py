@@ -11,7 +11,8 @@ space beside a word, but doesn't reach across it.
 
 Defined results: a null text, or one without a letter, is `und` with score 0,
 as is every text if no labelled text was given. Ties between languages go to
-the first by name. The whole text counts, however long.
+the first by name; a text that shares no n-gram with any profile gets that one
+too, with score 0. The whole text counts, however long.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ class Profiles:
         away = np.where(ranks < 0, PROFILE_SIZE, np.abs(ranks - np.arange(len(own))[:, None]))
         distance = away.mean(axis=0) / PROFILE_SIZE
         if distance.min() >= 1:
-            return UNKNOWN, 0.0
+            return self.languages[0], 0.0
         nearness = np.exp((distance.min() - distance) * 40)
         return self.languages[int(distance.argmin())], float(1 / nearness.sum())
 
@@ -134,9 +135,8 @@ def language_of(text: Column, profiles: Profiles) -> Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in some language: those called `und` are left out."""
-    profiles = learn_profiles(docs)
-    return docs.where(language_of(F.col("text"), profiles)["lang"] != UNKNOWN)
+    """The documents whose text is in some language, known or not: those without a letter are left out."""
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

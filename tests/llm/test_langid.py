@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from snapledger.llm import langid
 
@@ -39,6 +40,14 @@ def test_odd_texts(spark):
     assert langid.keep_identified(docs.limit(0)).count() == 0
 
 
+def test_texts_in_a_script_without_labels_are_kept(spark):
+    rows = [(1, "the cat", "en"), (2, "der Hund", "de"), (3, "日本語の文章", None), (4, "12 ?", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert langid.learn_profiles(docs).classify("日本語の文章") == ("de", 0.0)
+    assert {r.doc_id for r in langid.keep_identified(docs).collect()} == {1, 2, 3}
+    assert {r.doc_id for r in langid.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {1, 2, 3}
+
+
 def test_held_out_accuracy(spark, documents_dir):
     got = langid.predict_languages(spark, documents_dir.replace("sf0.001", "sf0.01")).collect()
     docs = spark.read.parquet(f"{documents_dir.replace('sf0.001', 'sf0.01')}/documents.parquet").collect()
