@@ -2,6 +2,8 @@
 
 The lexicon holds the terms whose inverse document frequency lies in a band:
 neither words that nearly every document has nor ones found hardly anywhere.
+Near copies count as one document where a term's commonness is measured, so the
+terms of a much copied text stay in.
 It is cut at random into sixteen parts, and each part into smaller ones down to
 a few terms in ten thousand. A text's distinct terms in a part are sorted and
 hashed. One changed term changes the hashes of its parts only.
@@ -17,8 +19,8 @@ times as many entries as a document has terms on average, however many
 documents there are.
 
 Defined results: null counts as the empty text; equal texts have equal
-fingerprints; a text without lexicon terms is hashed whole and is like equal
-texts only.
+fingerprints; a text with fewer than `FEW` lexicon terms gets its fingerprint from
+all its terms; one without any term is hashed whole and is like equal texts only.
 """
 
 from __future__ import annotations
@@ -28,9 +30,11 @@ from pyspark.sql import functions as F
 
 from snapledger.session import checkpoint_root
 
-COMMONEST = 0.1  # a lexicon term occurs in at most this share of documents
+COMMONEST = 0.1  # a lexicon term occurs in at most this share of documents, near copies counted as one
+COPIED = 1000  # groups of near copies count as one if they hold more than one of so many documents
 RAREST = 20_000  # and in at least one of so many, and two in all
 PARTS = 16
+FEW = PARTS // 4
 DENSITIES = [0, 2, 4, 6, 8]  # a smaller part holds one of 2^d terms of its part
 DIGITS = 3  # hexadecimal digits of a part's hash
 NONE = "-" * DIGITS
@@ -42,11 +46,38 @@ def term_hashes(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
+def copy_group(text: Column) -> Column:
+    """The least hash of three words in a row, which most copies of a text have in common and other texts don't."""
+    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    three = lambda words: F.array_min(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))), lambda k: F.xxhash64(F.slice(words, k, F.lit(3)))))
+    return F.transform(F.array(words), three)[0]
+
+
 def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
     """(term): hashes of the terms in the band, counted over all documents."""
     total = docs.count()
-    used = docs.select(F.explode(term_hashes(F.col(text))).alias("term")).groupBy("term").count()
-    return used.where((F.col("count") >= max(2, total / RAREST)) & (F.col("count") <= max(2, total * COMMONEST))).select("term")
+    marked = docs.select(F.col(text).alias("text"), copy_group(F.col(text)).alias("group"))
+    copied = marked.groupBy("group").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > max(1, total / COPIED))
+    weight = F.coalesce(1 / F.col("copies"), F.lit(1.0))
+    used = (marked.join(F.broadcast(copied), "group", "left").select(weight.alias("weight"), F.explode(term_hashes(F.col("text"))).alias("term"))
+            .groupBy("term").agg(F.count(F.lit(1)).alias("count"), F.sum("weight").alias("apart")))
+    return used.where((F.col("count") >= max(2, total / RAREST)) & (F.col("apart") <= max(2, total * COMMONEST) + 1e-6)).select("term")
+
+
+def part_hashes(own: Column) -> Column:
+    """The digits of one part: a hash of its sorted terms for each density."""
+    rarer = lambda d: F.filter(own, lambda t: F.shiftright(t, 8).bitwiseAND(F.lit((1 << d) - 1)) == 0)
+    return F.concat(*[F.when(F.size(x) > 0, F.right(F.lower(F.hex(F.xxhash64(x))), F.lit(DIGITS))).otherwise(NONE)
+                      for x in map(rarer, DENSITIES)])
+
+
+def from_all_terms(text: Column) -> Column:
+    """The fingerprint of a text by all its terms, null if it has none."""
+    whole = lambda terms: F.lower(F.lpad(F.hex(F.xxhash64(F.array_sort(terms))), 16, "0"))
+    part = lambda terms, k: F.transform(F.array(F.array_sort(F.filter(terms, lambda t: F.pmod(t, F.lit(PARTS)) == k))), part_hashes)[0]
+    made = lambda terms: F.when(F.size(terms) > 0, F.concat(whole(terms), *[part(terms, k) for k in range(PARTS)]))
+    return F.transform(F.array(term_hashes(text)), made)[0]
 
 
 def with_fingerprints(docs: DataFrame, texts: dict[str, str], terms: DataFrame, part: str = "doc_id") -> DataFrame:
@@ -63,11 +94,10 @@ def with_fingerprints(docs: DataFrame, texts: dict[str, str], terms: DataFrame,
              .join(F.broadcast(terms), "term")
              .groupBy(*place, F.pmod("term", F.lit(PARTS)).cast("int").alias("number"))
              .agg(F.array_sort(F.collect_set("term")).alias("own")))
-    rarer = lambda d: F.filter("own", lambda t: F.shiftright(t, 8).bitwiseAND(F.lit((1 << d) - 1)) == 0)
-    hashes = [F.when(F.size(x) > 0, F.right(F.lower(F.hex(F.xxhash64(x))), F.lit(DIGITS))).otherwise(NONE)
-              for x in map(rarer, DENSITIES)]
-    numbered = F.map_from_entries(F.collect_list(F.struct("number", F.concat(*[F.lpad(h, DIGITS, "0") for h in hashes]))))
-    joined = (found.groupBy(*place).agg(numbered.alias("parts"), F.bit_xor(F.xxhash64("number", "own")).alias("whole"))
+    numbered = F.map_from_entries(F.collect_list(F.struct("number", part_hashes(F.col("own")))))
+    joined = (found.groupBy(*place).agg(numbered.alias("parts"), F.bit_xor(F.xxhash64("number", "own")).alias("whole"),
+                                         F.sum(F.size("own")).alias("n"))
+              .where(F.col("n") >= FEW)
               .select(*place, F.concat(digits("whole"), F.array_join(F.transform(
                   F.sequence(F.lit(0), F.lit(PARTS - 1)),
                   lambda k: F.coalesce(F.col("parts")[k], F.lit(NONE * len(DENSITIES)))), "")).alias("f"))
@@ -77,7 +107,7 @@ def with_fingerprints(docs: DataFrame, texts: dict[str, str], terms: DataFrame,
     # a comparison that isn't a join key leaves the rows where they are
     both = docs.join(joined, docs[part].eqNullSafe(F.col("_part")) & (key.bitwiseXOR(F.col("_key")) == 0), "left")
     return both.select(*[docs[c] for c in docs.columns],
-                       *[F.coalesce(f"_found_{k}", plain(t)).alias(out) for k, (out, t) in enumerate(texts.items())])
+                       *[F.coalesce(f"_found_{k}", from_all_terms(F.col(t)), plain(t)).alias(out) for k, (out, t) in enumerate(texts.items())])
 
 
 def digits(column: str) -> Column:

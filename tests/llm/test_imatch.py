@@ -53,3 +53,19 @@ def test_likeness_falls_with_the_edit(spark):
     pairs = spark.createDataFrame([(k, fps[0], fps[k]) for k in (0, 3, 60, 300)], "k int, a string, b string")
     like = {r.k: r.l for r in pairs.select("k", imatch.likeness(F.col("a"), F.col("b")).alias("l")).collect()}
     assert like[0] == 1 and like[3] > 0.8 and 0.2 < like[60] < 1 and like[300] == 0
+
+
+def test_copies_of_a_frequent_text_stay_alike(spark):
+    words = [f"t{i}" for i in range(200)]
+    copies = [(k, " ".join(words[:k] + [f"new{k}"] + words[k + 1:])) for k in range(100)]
+    others = [(1000 + i, " ".join(f"o{i % 50}x{j}" for j in range(30 + i))) for i in range(200)]
+    few = [(2000, "only here stand these seven rare terms"), (2001, "only here stand these seven rare words")]
+    docs = spark.createDataFrame(copies + others + few, "doc_id long, text string")
+    fps = {r.doc_id: r.f for r in imatch.with_fingerprints(docs, {"f": "text"}, imatch.lexicon(docs)).collect()}
+    alone = {r.doc_id: r.f for r in imatch.with_fingerprints(docs, {"f": "text"}, imatch.lexicon(docs.limit(0))).collect()}
+    pairs = spark.createDataFrame([(1, fps[10], fps[60]), (2, fps[10], fps[1000]), (3, alone[2000], alone[2001])], "k int, a string, b string")
+    like = {r.k: r.l for r in pairs.select("k", imatch.likeness(F.col("a"), F.col("b")).alias("l")).collect()}
+    assert like[1] > 0.7 and like[2] < 0.2 and like[3] > 0.5
+    kept = {r.term for r in imatch.lexicon(docs).collect()}
+    hashes = spark.createDataFrame([(w,) for w in words], "w string").select(F.xxhash64("w")).collect()
+    assert sum(r[0] in kept for r in hashes) > 190
