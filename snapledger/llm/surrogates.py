@@ -1,7 +1,8 @@
 """Personal data replaced by keyed surrogates of the same kind.
 
 Emails, phone, card, account and social security numbers, IP addresses, long
-hexadecimal keys and names of people are found by pattern. Each distinct
+hexadecimal keys and names of people are found by pattern. A name is
+seen by a listed given name, a title or words that introduce one ("my name is"). Each distinct
 value gets one surrogate for the whole corpus, derived from a secret key:
 
 * Digits become digits and letters become letters of the same case and
@@ -31,12 +32,28 @@ from snapledger.session import checkpoint_root
 GIVEN_NAMES = {
     "latin female": "Alice Amelia Barbara Camille Carmen Caroline Charlotte Claire Dolores Elisabeth Emily Emma Frieda "
                     "Heike Jennifer Jessica Julia Katharina Laura Linda Lucia Margaret Maria Marie Mary Michelle "
-                    "Monika Olivia Patricia Pilar Sabine Sarah Sofia Sophie Susan Ursula",
+                    "Monika Olivia Patricia Pilar Sabine Sarah Sofia Sophie Susan Ursula Aisha Amanda Amina Amy Ana "
+                    "Andrea Angela Anita Anja Ann Anna Anne Antonia Ashley Beatriz Birgit Brenda Brigitte Catherine "
+                    "Chantal Christina Christine Claudia Cristina Deborah Denise Diana Donna Elena Elizabeth Eva "
+                    "Fatima Franziska Gabriele Hannah Helen Helga Ingrid Isabel Isabelle Jane Janet Joan Josefa Julie "
+                    "Karen Karin Katherine Kathleen Kimberly Lakshmi Lea Lena Leila Lisa Lucie Manon Marta Martina "
+                    "Melissa Mercedes Mei Nancy Nathalie Nicole Nina Nora Pamela Petra Priya Rachel Rebecca Renate "
+                    "Rosa Ruth Samantha Sandra Sara Sharon Silvia Simone Stefanie Stephanie Sylvie Teresa Valerie "
+                    "Yasmin Yuki Zoe",
     "latin male": "Alejandro Carlos Charles Christopher Daniel David Dieter Francisco Guillaume Heinrich Jacques James "
                   "Javier Johannes John Joseph Juan Jürgen Klaus Louis Luis Mark Matthew Michael Miguel Olivier Pablo "
-                  "Paul Philippe Pierre Robert Stefan Thomas Wolfgang William",
-    "cyrillic female": "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    "cyrillic male": "Александр Алексей Владимир Дмитрий Иван Михаил Николай Павел Сергей Юрий",
+                  "Paul Philippe Pierre Robert Stefan Thomas Wolfgang William Adam Ahmed Albert Alexander Ali "
+                  "Andreas Andrew Anthony Antoine Antonio Arjun Benjamin Bernard Bernd Brian Bruno Christian Diego "
+                  "Donald Edward Eric Ernst Felix Fernando Florian Frank François Friedrich George Gerhard Günter "
+                  "Hans Hassan Henri Henry Hiroshi Ibrahim Jack Jacob Jan Jason Jean Jeffrey Jesús Jonas Jonathan "
+                  "Jorge José Jörg Kevin Kenneth Kumar Laurent Lukas Manuel Marcel Marco Martin Max Mehmet Mohamed "
+                  "Mohammed Muhammad Nicolas Omar Patrick Pedro Peter Philip Rafael Rahul Rajesh Ramón Richard "
+                  "Roberto Roger Ronald Ryan Samuel Scott Sebastian Sergio Simon Stephen Steven Sven Timothy Tobias "
+                  "Uwe Vincent Walter Werner Wei Yusuf",
+    "cyrillic female": "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Алина Валентина Вера "
+                       "Виктория Галина Дарья Евгения Ксения Лариса Людмила Марина Надежда Нина Полина София Юлия",
+    "cyrillic male": "Александр Алексей Владимир Дмитрий Иван Михаил Николай Павел Сергей Юрий Андрей Антон Артём "
+                     "Борис Виктор Григорий Денис Евгений Игорь Кирилл Константин Максим Никита Олег Пётр Роман",
 }
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora"
 # Letters by script and case; each letter is replaced by one of the same row.
@@ -47,14 +64,26 @@ SYLLABLES = {"latin": "ba be bo da de do fa fe ka ke ko la le li lo ma me mi mo
              "cyrillic": "ба бе бо ва ве во га го да де до за зо ка ко ла ле ли ло ма ме ми мо на не но па пе ра ре ро са се со та те то ха ху ша"}
 
 ALL_GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
-GIVEN = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{ALL_GIVEN})(?= \p{{Lu}}\p{{Ll}})"
-SURNAME = (rf"(?<= )(?=\p{{Lu}}\p{{Ll}})(?<=(?<!\p{{L}})(?:{ALL_GIVEN}|(?:{TITLES.replace(' ', '|')})\.?) )"
-           rf"(?!(?:{ALL_GIVEN})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}{{1,30}}(?:-\p{{Lu}}\p{{Ll}}{{1,30}})?")
+# A whole surname: particles, apostrophes, inner capitals and second parts belong to it.
+FAMILY = (r"(?:(?:van|von|der|den|de|del|la|di|da|du|le|zu|bin|al) ){0,3}\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:\p{Lu}\p{Ll}{1,30}){0,3}"
+          r"(?:-\p{Lu}\p{Ll}{1,30})?(?!\p{L})")
+GIVEN = rf"(?<!\p{{L}})(?=\p{{Lu}}\p{{Ll}}{{1,20}} )(?:{ALL_GIVEN})(?= {FAMILY})"
+# After these words comes a name, listed or not.
+CUES = ("[Mm]y name is|Dear|Sincerely,|Best regards,|[Ii]ch heiße|[Mm]ein Name ist|[Ll]iebe|[Ll]ieber|[Jj]e m'appelle|[Mm]on nom est|"
+        "[Mm]e llamo|[Mm]i nombre es|Estimado|Estimada|[Мм]еня зовут")
+SURNAME = (rf"(?<= )(?:(?<=\p{{Lu}}\p{{L}}{{1,20}}\.? )(?<=(?<!\p{{L}})(?:{ALL_GIVEN}|(?:{TITLES.replace(' ', '|')})\.?) )"
+           rf"(?!(?:{ALL_GIVEN}) \p{{Lu}}\p{{Ll}}){FAMILY}"
+           rf"|(?<=(?:{CUES}) )(?!(?:{ALL_GIVEN}|{TITLES.replace(' ', '|')})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}{{1,20}}(?= {FAMILY})"
+           rf"|(?<=(?:{CUES}) \p{{Lu}}\p{{Ll}}{{1,20}} ){FAMILY})")
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 HEX_KEY = r"(?<![0-9A-Za-z])(?=[a-f]{0,40}[0-9])[0-9a-f]{32,128}(?![0-9A-Za-z])"
 IP_ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 NUMBERS = [r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",  # phone, international
            r"(?<![\d.+-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)",  # phone, national
+           r"(?<![\d.,+-])0[1-9](?:[ .-]\d{2}){4}(?![.,-]?\d)",  # phone, French
+           r"(?<![\d.,+-])(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{3,8}(?:[ -]\d{2,5})?(?![.,-]?\d)",  # phone, German
+           r"(?<![\d.,+-])[6-9]\d{2}(?: \d{3} \d{3}|(?: \d{2}){3})(?![.,-]?\d| \d)",  # phone, Spanish
+           r"(?<![\d.,+-])8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]\d{2}[ -]\d{2}(?![.,-]?\d)",  # phone, Russian
            r"(?<![\d.-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\d.]?\d)",  # card
            r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",  # social security
            r"(?<![0-9A-Z])[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,4})?(?!\d)"]  # bank account

@@ -42,6 +42,16 @@ def test_replacements_keep_kind_and_identity(spark):
     assert {r.doc_id: r.text for r in surrogates.pseudonymize(docs, "other").collect()} != got
 
 
+def test_whole_names_and_national_phone_numbers_are_replaced(spark):
+    # All names and numbers are made up for the test.
+    text = ("Priya Sharma met Mary O'Brien and John McDonald. Mary Thomas said so to Ludwig. My name is Xanthe Quill. "
+            "Call 01 23 45 67 89, 030 12345678, 612 345 678 or 8 (495) 123-45-67 in New York.")
+    got = surrogates.pseudonymize(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").first().text
+    for value in ("Priya", "Sharma", "Brien", "Donald.", "Thomas said", "Xanthe", "Quill", "23 45 67", "12345678", "345 678", "123-45"):
+        assert value not in got, (value, got)
+    assert "so to Ludwig. My name is " in got and got.endswith(" in New York.")
+
+
 def test_no_two_values_share_a_surrogate(spark):
     # few possible values: most first attempts clash with each other or with a value that occurs
     values = spark.range(700).select(F.concat(F.lit("9"), F.lpad(F.col("id").cast("string"), 3, "0")).alias("value"))
