@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Texts of any length, and nothing that other JSON readers reject.
+JSON_ONLY = {"maxStringLen": "2000000000", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse(text: Column | str) -> Column:
     """JSON text to VARIANT; invalid JSON gives SQL null."""
@@ -23,13 +26,28 @@ def object_members(text: Column | str, value_type: str = "variant") -> Column:
 
     Takes texts of any length that Spark can hold in a string. The text is
     parsed inside an outer object whose last member must still be there, so
-    text after the object makes it invalid.
+    text after the object makes it invalid. So does a name that occurs twice,
+    at this level or in a value.
     """
     c = F.col(text) if isinstance(text, str) else text
     outer = F.from_json(F.concat(F.lit('{"v":'), c, F.lit(',"_end_":{}}')),
-                        f"map<string,map<string,{value_type}>>", {"maxStringLen": "2000000000"})
+                        f"map<string,map<string,{value_type}>>", JSON_ONLY)
     whole = (F.size(outer) == 2) & F.map_contains_key(outer, "v") & F.map_contains_key(outer, "_end_")
-    return F.when(whole, outer["v"])
+    return F.when(whole & names_once(outer["v"]), outer["v"])
+
+
+def names_once(m: Column) -> Column:
+    """True when no key of the map occurs twice."""
+    return F.size(F.array_distinct(F.map_keys(m))) == F.size(m)
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a generator: Spark computes it once for each row.
+
+    A plain column is copied into every later expression that uses it, so a
+    parsed text would be parsed again for each of its members.
+    """
+    return F.explode(F.array(value))
 
 
 def at(v: Column, path: str) -> Column:

@@ -5,7 +5,7 @@ Employer names and listing ids below are made up for the tests.
 
 from collections import Counter, defaultdict
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from snapledger.functions.text import UNICODE_WHITESPACE
 from snapledger.operators.diff import active_rows
 from snapledger.operators.enrich import enrich_postings, issuer_listing_conflicts

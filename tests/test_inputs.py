@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from snapledger.functions.timestamps import epoch_ms_from_iso, utc_date
 from snapledger.operators import messages as M
 from snapledger.plans import intake, reconcile, stored
@@ -97,3 +97,19 @@ def test_stream_resumes_from_the_last_applied_message(spark, tmp_path):
     start().apply(None, {"msg_offset": 12, "accepted": False, "decodable": False, "form": "invalid"})
     resumed = start()
     assert resumed._state() == "m3" and resumed._last[0] not in ("m3", "m9") and resumed._step == 3
+
+
+def test_only_json_with_names_that_occur_once_is_read(spark):
+    bodies = ["{'request':'upsert','data':'x'}", '{"request":"upsert","data":"{}","n":NaN}',
+              '{"request":"upsert","request":"x","data":"{}"}', '{"request":"upsert","data":"{}","n":{"k":1,"k":2}}']
+    payloads = ['{"url":{"0":"a","0":"b"}}', '{"url":{"0":"a"},"url":{"0":"b"}}', '{"url":{"0":{"k":1,"k":2}}}',
+                "{'url':{'0':'a'}}", '{"url":{"0":Infinity}}', '{"url":{"0":"a"},"website":{"0":"b","1":null}}']
+    rows = list(enumerate(bodies + [json.dumps({"request": "upsert", "data": p}) for p in payloads]))
+    df = spark.createDataFrame(rows, "msg_offset long, body string").withColumn("received_at", F.current_timestamp())
+    reasons = {r.msg_offset: r.reason for r in M.rejected_messages(df).collect()}
+    assert reasons == {**dict.fromkeys(range(4), "invalid_envelope"), **dict.fromkeys(range(4, 9), "bad_payload")}
+    cells = sorted(map(tuple, M.decode_payloads(df).collect()))
+    assert cells == [(9, "0", "url", "a", True), (9, "0", "website", "b", True),
+                     (9, "1", "url", None, False), (9, "1", "website", None, True)]
+    assert [tuple(r) for r in M.ingest_messages(df).select("msg_offset", "row_label", "url").orderBy("row_label").collect()] == [
+        (9, "0", "a"), (9, "1", None)]

@@ -3,7 +3,7 @@ on the regular tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from conftest import assert_same_rows, sf_dir
+from table_checks import assert_same_rows, sf_dir
 from snapledger.plans import reference_sql, reference_sql_names
 from snapledger.plans.catalog import JOBS
 

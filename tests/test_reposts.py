@@ -5,7 +5,7 @@ Postings below are made up for the tests.
 
 from collections import Counter
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from snapledger.operators.diff import active_rows
 from snapledger.operators.reposts import membership_components, repost_groups, repost_memberships
 from snapledger.sources import tables
