@@ -6,51 +6,48 @@ are ordered by arrival (`received_at`, then `snapshot_id`), not by scrape
 time, because that is the order in which they are applied.
 
 All per-snapshot bookkeeping is done on a small derived table with one row
-per (snapshot, website), so the big scrape table is scanned once for it and
-joined back only through a size-checked broadcast.
+per (snapshot, website). It is gathered in one scan of the big scrape table,
+stored, and joined back only through a size-checked broadcast.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.operators.joins import sized_broadcast
+from snapledger.session import checkpoint_root
 
 
-def snapshot_received(scrapes: DataFrame) -> DataFrame:
-    """One row per snapshot with its arrival time (the least, should rows differ)."""
-    return scrapes.groupBy("snapshot_id").agg(F.min("received_at").alias("snapshot_received_at"))
+def stored_pairs(scrapes: DataFrame, *counts: Column) -> DataFrame:
+    """One row per (snapshot, website) with the snapshot's arrival time and `counts`, gathered in one scan.
+
+    The arrival time is the least of the snapshot's rows, should they differ.
+    """
+    checkpoint_root(scrapes.sparkSession)
+    pairs = scrapes.groupBy("snapshot_id", "website").agg(F.min("received_at").alias("received_at"), *counts)
+    return pairs.withColumn("received_at", F.min("received_at").over(Window.partitionBy("snapshot_id"))).checkpoint()
 
 
 def snapshot_sources(scrapes: DataFrame) -> DataFrame:
     """Per (snapshot, website): arrival time, listed rows and distinct urls."""
-    per_pair = scrapes.groupBy("snapshot_id", "website").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("url").alias("distinct_urls"),
-    )
-    received = snapshot_received(scrapes)
-    return (per_pair.join(received, "snapshot_id")
-            .select("snapshot_id", "website",
-                    F.col("snapshot_received_at").alias("received_at"),
-                    "rows", "distinct_urls"))
+    return stored_pairs(scrapes, F.count(F.lit(1)).alias("rows"), F.count_distinct("url").alias("distinct_urls"))
 
 
 def snapshot_order(scrapes: DataFrame) -> DataFrame:
     """The arrival order of each website's snapshots.
 
     Columns: snapshot_id, website, received_at, ordinal (1 = first arrived),
-    prev_snapshot_id, snapshots (count for the website), is_latest.
+    prev_snapshot_id, next_received_at, snapshots (count for the website),
+    is_latest.
     """
-    pairs = scrapes.select("snapshot_id", "website").distinct()
-    received = snapshot_received(scrapes)
-    pairs = pairs.join(received, "snapshot_id").withColumnRenamed("snapshot_received_at", "received_at")
     w = Window.partitionBy("website").orderBy("received_at", "snapshot_id")
-    return (pairs
+    return (stored_pairs(scrapes)
             .withColumn("ordinal", F.row_number().over(w))
             .withColumn("prev_snapshot_id", F.lag("snapshot_id").over(w))
+            .withColumn("next_received_at", F.lead("received_at").over(w))
             .withColumn("snapshots", F.count(F.lit(1)).over(Window.partitionBy("website")))
             .withColumn("is_latest", F.col("ordinal") == F.col("snapshots")))
 

@@ -71,6 +71,8 @@ JOBS = {
     "snapshot_size_drops": scraped.snapshot_size_drops,
     "partial_snapshot_expiries": scraped.partial_snapshot_expiries,
     "site_freshness": scraped.site_freshness,
+    "dated_history": scraped.dated_history,
+    "daily_open_postings": scraped.daily_open_postings,
     "approx_distinct_urls_per_site": scraped.approx_distinct_urls_per_site,
     "approx_lifetime_quantiles": scraped.approx_lifetime_quantiles,
     # stored-table audits
@@ -78,6 +80,8 @@ JOBS = {
     "stale_active_versions": stored.stale_active_versions,
     "jobs_flag_audit": stored.jobs_flag_audit,
     "listing_coverage": stored.listing_coverage,
+    "listing_pages": stored.listing_pages,
+    "posted_dates": stored.posted_dates,
     "top_issuers": stored.top_issuers,
     "issuer_listing_conflicts": stored.issuer_listing_conflicts,
     "near_duplicate_descriptions": stored.near_duplicate_descriptions,

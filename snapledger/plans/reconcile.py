@@ -147,9 +147,14 @@ def _jobs_in_storage_order(spark, tables_dir):
 
 
 def keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Older rule: the first stored active row per (jobTitle, issuer, location)."""
-    rows = diff.active_rows(_jobs_in_storage_order(spark, tables_dir))
-    return dedup.keep_first(rows, "_scan_order").select(*JOBS_COLUMNS)
+    """Older rule: the first stored active row per (jobTitle, issuer, location).
+
+    `job_inserts` tells which row was stored first; rows without an entry come last, by _id.
+    """
+    seq = tables.job_inserts(spark, tables_dir).groupBy("_id").agg(F.min("insert_seq").alias("_seq"))
+    rows = diff.active_rows(tables.jobs(spark, tables_dir)).join(seq, "_id", "left")
+    rows = rows.withColumn("_stored", F.struct(F.col("_seq").isNull(), "_seq", "_id"))
+    return dedup.keep_first(rows, "_stored").select(*JOBS_COLUMNS)
 
 
 def collect_group_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

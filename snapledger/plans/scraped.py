@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapledger.operators import audits, snapshots, timeline
+from snapledger.operators import audits, periods, snapshots, timeline
 from snapledger.schemas import SCRAPE_COLUMNS
 from snapledger.sources import tables
 
@@ -94,3 +94,13 @@ def approx_lifetime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def partial_snapshot_expiries(spark: SparkSession, tables_dir: str, ratio: float = 0.5) -> DataFrame:
     """Versions a suspected partial snapshot would expire (see `snapshot_size_drops`)."""
     return timeline.partial_snapshot_expiries(tables.scrapes(spark, tables_dir), ratio)
+
+
+def dated_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every posting version with the periods in which its website listed it."""
+    return periods.dated_history(tables.scrapes(spark, tables_dir))
+
+
+def daily_open_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Urls open on every website on every day."""
+    return periods.daily_open_postings(tables.scrapes(spark, tables_dir))

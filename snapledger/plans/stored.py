@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.operators import audits, diff, enrich
+from snapledger.functions.printed_dates import printed_date
+from snapledger.operators import audits, diff, enrich, listings
 from snapledger.plans.stage2 import with_posted_columns
 from snapledger.sources import tables
 from snapledger.sources.documents import write_json_lines
@@ -71,3 +72,14 @@ def repost_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     from snapledger.session import checkpoint_root
     checkpoint_root(spark)
     return groups(diff.active_rows(tables.jobs(spark, tables_dir)))
+
+
+def posted_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar date that each history row's `postedDate` prints."""
+    day = printed_date(F.col("postedDate"), F.col("timestamp"), F.col("scrapeDate"))
+    return tables.jobs(spark, tables_dir).select("_id", "postedDate", day.alias("posted_on"))
+
+
+def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every matched listing with its live posting counts and its ten newest postings."""
+    return listings.listing_pages(diff.active_rows(tables.postedjobs(spark, tables_dir)))

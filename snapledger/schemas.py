@@ -126,9 +126,12 @@ ENVELOPE_STRING_FIELDS = [
     "topic",
 ]
 
+JOB_INSERTS_SCHEMA = T.StructType([T.StructField("insert_seq", T.LongType()), T.StructField("_id", _STR)])
+
 TABLE_SCHEMAS = {
     "scrapes": SCRAPES_SCHEMA,
     "jobs": JOBS_STORED_SCHEMA,
+    "job_inserts": JOB_INSERTS_SCHEMA,
     "postedjobs": POSTED_STORED_SCHEMA,
     "listing_matches": LISTING_MATCHES_SCHEMA,
     "messages": MESSAGES_SCHEMA,

@@ -30,6 +30,10 @@ def jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "jobs")
 
 
+def job_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "job_inserts")
+
+
 def postedjobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "postedjobs")
 

@@ -72,7 +72,8 @@ def test_storage_order_is_that_of_the_files(spark, tmp_path, job):
     cuts = [0, 50, whole.num_rows // 3, whole.num_rows]  # the largest file, which Spark reads first, comes last
     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
         pq.write_table(whole.slice(a, b - a), folder / f"part-{k}.parquet")
-    shutil.copyfile(f"{sf_dir('sf0.01')}/scrapes.parquet", tmp_path / "scrapes.parquet")
+    for name in ("scrapes", "job_inserts"):
+        shutil.copyfile(f"{sf_dir('sf0.01')}/{name}.parquet", tmp_path / f"{name}.parquet")
     rows = lambda path: sorted(map(tuple, job(spark, path).select("_id", "isExpired").collect()))
     assert rows(str(tmp_path)) == rows(sf_dir("sf0.01"))
 
