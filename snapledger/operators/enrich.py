@@ -5,12 +5,13 @@ and address parts, stripped of surrounding white space. Many postings share
 one request (a staffing agency posts thousands), so requests are made
 distinct first and each is resolved once; the answers are joined back.
 
-Two matchers are provided:
+The matchers are:
 
 * `TableMatcher` looks requests up in a table of recorded answers
   (`listing_matches`): a plain join, the default.
 * `FunctionMatcher` calls a user function on batches of distinct requests
   through `mapInPandas`, for a live matching service.
+* `RecordingMatcher` uses recorded answers and asks another matcher for the rest.
 """
 
 from __future__ import annotations
@@ -156,6 +157,24 @@ class FunctionMatcher:
         return requests.select(*MATCH_REQUEST_FIELDS).mapInPandas(batches, RESOLVED_SCHEMA)
 
 
+class RecordingMatcher:
+    """Recorded answers first; every other request with a name is put to `live` once.
+
+    `store` writes the new answers and returns them as read back, so that a
+    plan that uses them again doesn't ask again.
+    """
+
+    def __init__(self, recorded: TableMatcher, live, store: Callable[[DataFrame], DataFrame]):
+        self.recorded = recorded
+        self.live = live
+        self.store = store
+
+    def resolve(self, requests: DataFrame) -> DataFrame:
+        unasked = self.recorded.unanswered(requests).where(F.col("name") != "")
+        new = self.store(self.live.resolve(unasked))
+        return self.recorded.with_parsed(self.recorded.answer_table().unionByName(new)).resolve(requests)
+
+
 def enrich_postings(rows: DataFrame, matcher) -> DataFrame:
     """Rows plus `listingId` and `matchingResults` from the matcher.
 

@@ -88,5 +88,4 @@ class SimilarNameMatcher:
         none = F.lit(None).cast("string")
         evidence = F.struct("score", none.alias("textMatch"), none.alias("near"), none.alias("notes"))
         return similar_answers(requests, self.answers).select(
-            *MATCH_REQUEST_FIELDS, "listingId",
-            F.when(F.col("score").isNotNull(), evidence).cast(MATCHING_RESULTS_TYPE).alias("matchingResults"))
+            *MATCH_REQUEST_FIELDS, "listingId", evidence.cast(MATCHING_RESULTS_TYPE).alias("matchingResults"))

@@ -34,10 +34,12 @@ JOBS = {
     "parse_match_responses": reconcile.parse_match_responses,
     "enrich_postings": reconcile.enrich_postings,
     "unmatched_requests": reconcile.unmatched_requests,
+    "match_unanswered": reconcile.match_unanswered,
     "keep_earliest_ties": reconcile.keep_earliest_ties,
     "group_min_timestamp": reconcile.group_min_timestamp,
     "dropped_copies": reconcile.dropped_copies,
     "publish_jobs": reconcile.publish_jobs,
+    "publish_with_matcher": reconcile.publish_with_matcher,
     "published_change_feed": reconcile.published_change_feed,
     "rebuild_postedjobs": reconcile.rebuild_postedjobs,
     "run_upsert": reconcile.run_upsert,
@@ -47,6 +49,7 @@ JOBS = {
     "snapshot_change_counts": replay.snapshot_change_counts,
     "replay_upserts": replay.replay_upserts,
     "replay_run_summaries": replay.replay_run_summaries,
+    "scheduled_runs": replay.scheduled_runs,
     "stream_decode_messages": decode_stream.stream_decode_messages,
     "stream_sync": sync_stream.stream_sync,
     # messages

@@ -30,14 +30,16 @@ def state_root(spark: SparkSession, job: str, tables_dir: str, *params) -> str:
     return f"{checkpoint_root(spark)}/snapledger/{job}/{digest}"
 
 
-def input_version(spark: SparkSession, tables_dir: str) -> str:
-    """Changes whenever a file of the input tables is added, removed or rewritten."""
+def input_version(spark: SparkSession, tables_dir: str, names: list[str] = TABLES) -> str:
+    """Changes whenever a file of the named tables is added, removed or rewritten."""
+    if not names:
+        return "none"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(f"{tables_dir}/{{{','.join(TABLES)}}}.parquet"))
+             .load(f"{tables_dir}/{{{','.join(names)}}}.parquet"))
     row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))).first()
     return f"{row[0]}:{row[1]}"
 
 
-def job_store(spark: SparkSession, job: str, tables_dir: str, *params) -> TableStore:
-    """The job's store for the tables as they are now: changed tables start a new run."""
-    return TableStore(spark, state_root(spark, job, tables_dir, input_version(spark, tables_dir), *params))
+def job_store(spark: SparkSession, job: str, tables_dir: str, *params, names: list[str] = TABLES) -> TableStore:
+    """The job's store for the named tables as they are now: changed tables start a new run."""
+    return TableStore(spark, state_root(spark, job, tables_dir, input_version(spark, tables_dir, names), *params))

@@ -16,6 +16,7 @@ from snapledger.functions.ids import with_scan_locator, with_storage_order
 from snapledger.functions.summary import run_summary_string
 from snapledger.operators import dedup, diff, enrich, snapshots
 from snapledger.operators.joins import anti_join, semi_join
+from snapledger.operators.similar_names import SimilarNameMatcher, similar_answers
 from snapledger.plans.context import DEFAULT_RUN_DATE, job_store
 from snapledger.plans.runner import write_stage1, write_stage2
 from snapledger.plans.stage1 import FEED_COLUMNS, jobs_changes, split_scope, stamp_new_rows
@@ -283,6 +284,36 @@ def publish_jobs(spark: SparkSession, tables_dir: str, run_id: str = f"{STAGE2_R
     return store.read(run_id, "postedjobs", POSTED_SCHEMA)
 
 
+def match_unanswered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers for requests the matcher never answered, by similar names at the same postal code."""
+    requests = unmatched_requests(spark, tables_dir).where(F.col("name") != "").drop("rows")
+    return similar_answers(requests, parse_match_responses(spark, tables_dir))
+
+
+def publish_with_matcher(spark: SparkSession, tables_dir: str, matcher=None,
+                         run_id: str = f"{STAGE2_RUN}{DEFAULT_RUN_DATE}") -> DataFrame:
+    """Stage 2, in which requests without a recorded answer are put to `matcher`.
+
+    `matcher` has a method `resolve` as those of `snapledger.operators.enrich`;
+    by default similar names at the same postal code answer. The new answers
+    are stored with the run. If the matcher fails, nothing is committed and
+    the published table stays as it was.
+    """
+    store = job_store(spark, "publish_with_matcher", tables_dir, run_id)
+    if not store.is_committed(run_id):
+        w = store.begin(run_id)
+
+        def stored(answers: DataFrame) -> DataFrame:
+            w.write(answers, "new_answers")
+            return w.read("new_answers")
+
+        live = matcher or SimilarNameMatcher(parse_match_responses(spark, tables_dir))
+        c = write_stage2(w, tables.jobs(spark, tables_dir), tables.postedjobs(spark, tables_dir),
+                         enrich.RecordingMatcher(matcher_for(spark, tables_dir), live, stored), run_id)
+        w.commit(inserted=c.inserted, modified=c.modified)
+    return store.read(run_id, "postedjobs", POSTED_SCHEMA)
+
+
 def published_change_feed(spark: SparkSession, tables_dir: str,
                           run_id: str = f"{STAGE2_RUN}{DEFAULT_RUN_DATE}") -> DataFrame:
     """Stage 2 changes as a merge feed: 'insert' rows and 'expire_url' urls."""
