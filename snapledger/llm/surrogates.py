@@ -65,7 +65,8 @@ SYLLABLES = {"latin": "ba be bo da de do fa fe ka ke ko la le li lo ma me mi mo
 
 ALL_GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 # A whole surname: particles, apostrophes, inner capitals and second parts belong to it.
-FAMILY = (r"(?:(?:van|von|der|den|de|del|la|di|da|du|le|zu|bin|al) ){0,3}\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:\p{Lu}\p{Ll}{1,30}){0,3}"
+PARTICLES = "(?:(?:van|von|der|den|de|del|la|di|da|du|le|zu|bin|al) ){0,3}"
+FAMILY = (PARTICLES + r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:\p{Lu}\p{Ll}{1,30}){0,3}"
           r"(?:-\p{Lu}\p{Ll}{1,30})?(?!\p{L})")
 GIVEN = rf"(?<!\p{{L}})(?=\p{{Lu}}\p{{Ll}}{{1,20}} )(?:{ALL_GIVEN})(?= {FAMILY})"
 # After these words comes a name, listed or not.
@@ -75,6 +76,8 @@ SURNAME = (rf"(?<= )(?:(?<=\p{{Lu}}\p{{L}}{{1,20}}\.? )(?<=(?<!\p{{L}})(?:{ALL_G
            rf"(?!(?:{ALL_GIVEN}) \p{{Lu}}\p{{Ll}}){FAMILY}"
            rf"|(?<=(?:{CUES}) )(?!(?:{ALL_GIVEN}|{TITLES.replace(' ', '|')})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}{{1,20}}(?= {FAMILY})"
            rf"|(?<=(?:{CUES}) \p{{Lu}}\p{{Ll}}{{1,20}} ){FAMILY})")
+# Every name found stands in such a pair. This is far quicker to see than the conditions above are to test.
+PAIR = rf"(?:\p{{Lu}}\p{{L}}{{1,20}}+|(?:{TITLES.replace(' ', '|')})\.) {PARTICLES}\p{{Lu}}"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 HEX_KEY = r"(?<![0-9A-Za-z])(?=[a-f]{0,40}[0-9])[0-9a-f]{32,128}(?![0-9A-Za-z])"
 IP_ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
@@ -179,10 +182,11 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """`docs` with the personal data in its column `text` replaced; n_chars follows if there is one."""
     checkpoint_root(docs.sparkSession)
     body = F.col(text)
-    # Most texts have neither digit nor @, which is quicker to see than the whole pattern is to try.
-    personal = F.coalesce((body.rlike("[0-9@]") & body.rlike(CODES)) | body.rlike(PEOPLE), F.lit(False))
+    # Most texts have neither digit nor @ nor two names, which is quicker to see than the whole pattern is to try.
+    paired = body.rlike(PAIR)
+    personal = F.coalesce((body.rlike("[0-9@]") & body.rlike(CODES)) | (paired & body.rlike(PEOPLE)), F.lit(False))
     surnames = F.array_distinct(F.regexp_extract_all(body, F.lit(SURNAME), F.lit(0)))
-    pattern = F.when(F.size(surnames) > 0, F.concat(
+    pattern = F.when(~paired, CODES).when(F.size(surnames) > 0, F.concat(
         F.lit(PERSONAL + r"|(?<!\p{L})(?:"), F.array_join(surnames, "|"), F.lit(r")(?!\p{L})"))).otherwise(PERSONAL)
     digest = F.sha2(body, 256)
     held = (docs.where(personal).select(digest.alias("digest"), F.regexp_extract_all(body, pattern, F.lit(0)).alias("found"))
