@@ -124,22 +124,32 @@ def candidate_keys(fingerprints: DataFrame, max_distance: int, segments: int, le
             .select((F.col("start") * len(masks) + F.col("mask")).alias("chain"), "key", "fp", "ring"))
 
 
-def near_links(fingerprints: DataFrame, max_distance: int = 4, segments: int = 16, large_bucket: int = 1000,
+def near_links(fingerprints: DataFrame, max_distance: int = 4, segments: int = 16, large_bucket: int = 50,
                deep_from: int = 10_000_000) -> DataFrame:
     """Edges (a, b) that connect all fingerprints (column fp, distinct) within `max_distance` bits.
 
     Fingerprints that share a chain key are compared pairwise. Keys cover 7
     segments, or 11 from `deep_from` fingerprints on, so that chance matches
     stay rare in a large corpus. Members of a key shared by more than
-    `large_bucket` fingerprints aren't compared in pairs: two fingerprints
-    differ in at most 2k bits exactly if some value lies within k bits of
-    both, so each is joined to all values within half the distance, which
-    costs the same for each member however many there are. That needs an
-    even `max_distance`.
+    `large_bucket` fingerprints aren't compared in pairs. They are filed again
+    under the keys of 11 segments, which split the crowd. What is still crowded
+    goes without pairs: two fingerprints differ in at most 2k bits exactly if
+    some value lies within k bits of both, so each is joined to all values
+    within half the distance, which costs the same for each member however many
+    there are. That needs an even `max_distance`.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even")
-    length = 7 if fingerprints.count() < deep_from else 11
+    links, rest = [], fingerprints
+    for length in (7, 11) if fingerprints.count() < deep_from else (11,):
+        near, rest = links_by_chain(rest, max_distance, segments, length, large_bucket)
+        links.append(near)
+    return reduce(DataFrame.union, [*links, links_by_midpoint(rest, max_distance)]).distinct()
+
+
+def links_by_chain(fingerprints: DataFrame, max_distance: int, segments: int, length: int,
+                   large_bucket: int) -> tuple[DataFrame, DataFrame]:
+    """Edges between members of the same chain key, and the fingerprints whose keys are too crowded for that."""
     keyed = candidate_keys(fingerprints, max_distance, segments, length).repartition("chain", "key")
     shared = keyed.groupBy("chain", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     members = keyed.join(shared, ["chain", "key"]).checkpoint()
@@ -153,8 +163,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = 4, segments: int = 1
                                     F.col("a.fp") < F.col("b.fp"), *close,
                                     F.bit_count(differing) <= max_distance]))
     crowded = members.where(F.col("n") > large_bucket).select("fp").distinct()
-    return (pairs.select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
-            .union(links_by_midpoint(crowded, max_distance)).distinct())
+    return pairs.select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")), crowded
 
 
 def links_by_midpoint(fingerprints: DataFrame, max_distance: int) -> DataFrame:
