@@ -8,7 +8,7 @@ words it has seen and passes only new ones to the tokenizer.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 # Control characters that Python's str.split() takes for white space and the vocabulary doesn't.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
 PUNCTUATION = ".,;:!?*$%&#|()\"-"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+SLICE_TEXTS = 100
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -38,7 +39,12 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text. A few texts at a time are held as words."""
+        for at in range(0, len(texts), SLICE_TEXTS):
+            yield from self._encode(texts[at:at + SLICE_TEXTS])
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").split() if not any(c in (t or "") for c in NOT_SPACES) else None for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words, self.parts = {}, {"": b""}
