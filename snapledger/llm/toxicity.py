@@ -132,17 +132,18 @@ class Examples:
         return float(self.rates[at]), [self.ids[i] for _, i in near]
 
 
-def learn_examples(labelled: DataFrame) -> Examples:
-    """Examples from the columns doc_id, text and toxic (0 or 1).
+def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
+    """Examples from the texts of `docs` (doc_id, text) and their `labels` (doc_id, toxic: 0 or 1).
 
-    At most `EXAMPLES` rows are used, those with the least hash of their id,
-    so what every task holds in memory is bounded.
+    At most `EXAMPLES` labels are used, those with the least hash of their id,
+    so what every task holds in memory is bounded. They are chosen before the
+    texts are read, so only the texts of the examples are shuffled.
     """
-    checkpoint_root(labelled.sparkSession)
-    order = F.xxhash64("doc_id")
-    known = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
-    taken = known.select("doc_id").distinct().orderBy(order, "doc_id").limit(EXAMPLES)
-    sample = known.join(F.broadcast(taken), "doc_id").dropDuplicates(["doc_id"]).repartition("doc_id").checkpoint()
+    checkpoint_root(docs.sparkSession)
+    taken = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.min("toxic").alias("toxic"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES))
+    sample = (docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(taken), "doc_id")
+              .dropDuplicates(["doc_id"]).repartition("doc_id").checkpoint())
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
 
@@ -186,7 +187,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("toxic").cast("int"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    examples = learn_examples(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id"))
+    examples = learn_examples(docs, labels.where(~held_out))
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         toxicity(F.col("text"), examples).alias("t"))
             .select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.evidence"))

@@ -26,11 +26,11 @@ def test_odd_rows(spark):
     rows += [(100 + i, f"a pleasant day in {'y' * (i % 7)}", 0) for i in range(60)]
     rows += [(200, None, 1), (201, "", 0), (202, "no label", None), (0, rows[0][1], 1)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    examples = toxicity.learn_examples(labelled)
+    examples = toxicity.learn_examples(labelled, labelled)
     assert examples.score("BLOCKHEAD, utter!")[0] > 0.9 and examples.score("A pleasant day " * 20_000)[0] < 0.1
     assert examples.score(None) == examples.score("") == examples.score("123")
     assert 0 <= examples.score("")[0] < 0.5
-    assert toxicity.learn_examples(labelled.limit(0)).score("blockhead") == (0.0, [])
+    assert toxicity.learn_examples(labelled, labelled.limit(0)).score("blockhead") == (0.0, [])
 
 
 def test_held_out_documents(spark, documents_dir):
