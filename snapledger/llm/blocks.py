@@ -7,8 +7,9 @@ from html import unescape
 from typing import NamedTuple
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!(?:[^>]*)>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>", re.S)
-NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+WHOLE_PAGE = {"html", "body"}  # their names say what a page has, not what a block is
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements that stand within a line of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -39,6 +40,19 @@ class Element(NamedTuple):
     skipped: bool
 
 
+def attributes_of(markup: str) -> dict[str, str]:
+    """Attributes of a start tag by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(markup):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    return ("hidden" in attributes or attributes.get("aria-hidden", "").strip().lower() == "true"
+            or bool(NOT_SHOWN.search(attributes.get("style", ""))))
+
+
 def leaf_blocks(html: str | None) -> list[Block]:
     """The visible blocks of a page in order, character references decoded and white space collapsed.
 
@@ -99,11 +113,12 @@ def leaf_blocks(html: str | None) -> list[Block]:
                     break
         if tag in VOID:
             continue
-        attributes = match[3] or ""
-        names = frozenset(p.lower() for m in NAMED.finditer(attributes) for value in m.groups() if value
-                          for p in NAME_PART.findall(value))
-        skipped = tag in SKIPPED or bool(stack and stack[-1].skipped) or bool(attributes and HIDDEN.search(attributes))
-        if not attributes.endswith("/") or tag != "svg" and tag not in MATH:
+        markup = match[3] or ""
+        attributes = attributes_of(markup) if markup else {}
+        names = frozenset(p.lower() for name in ("class", "id", "role") if tag not in WHOLE_PAGE
+                          for p in NAME_PART.findall(attributes.get(name, "")))
+        skipped = tag in SKIPPED or bool(stack and stack[-1].skipped) or is_hidden(attributes)
+        if not markup.endswith("/") or tag != "svg" and tag not in MATH:
             stack.append(Element(tag, names, skipped))
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)

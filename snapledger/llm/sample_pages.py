@@ -76,7 +76,9 @@ class PageMaker:
             elif kind < 0.87:
                 out.append(self.block(self.random.choice(["h2", "h3", "blockquote", "pre", "figcaption"]), self.words(1, 9), 1))
             elif kind < 0.94:
-                out.append("<ul>" + "".join(self.block("li", self.words(1, 14), 1) for _ in range(self.random.randint(2, 5))) + "</ul>")
+                link = self.random.choice(["{}", "{}", "<a href='/x'>{}</a>"])
+                out.append("<ul>" + "".join(self.block("li", link.format(self.words(1, 14)), 1)
+                                            for _ in range(self.random.randint(2, 5))) + "</ul>")
             else:
                 out.append(self.some("inside", 1))
         out.append(self.some("after", 1) if self.random.random() < 0.3 else "")

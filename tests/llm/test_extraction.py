@@ -31,7 +31,7 @@ def test_labels_fit_blocks_and_held_out_pages_are_decoded():
     for html, labels in pages:
         blocks = leaf_blocks(html)
         assert len(blocks) == len(labels)
-        right += sum(a == b for a, b in zip(extraction.learned_field().decode(blocks), labels))
+        right += sum(a == b for a, b in zip(extraction.extraction.learned_field().decode(blocks), labels))
         total += len(labels)
     print("blocks right", right / total)
     assert right / total > 0.97
@@ -56,3 +56,15 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "page_id long, text string, html string")
     got = [r.t for r in docs.select(extraction.main_text(docs.html).alias("t")).collect()]
     assert got[:4] == [""] * 4 and got[4].count("\n\n") == 19_999
+
+
+def test_names_of_the_page_and_words_in_attributes_hide_nothing():
+    # made-up pages
+    text = "A sentence with several words in it. " * 6
+    page = (f"<html class='no-js'><body class='single has-sidebar has-comments'><nav><ul><li><a href='/'>Home</a><li><a href='/n'>News</a>"
+            f"</ul></nav><article><h1>A title</h1><p title='A hidden gem'>{text} See <a title='the hidden truth' href='/x'>this</a>.</p>"
+            f"<ul><li><a href='/1'>First to read</a><li><a href='/2'>Second to read</a></ul><p>{text}</p><p hidden>Not shown</p>"
+            f"<p style='color:red; display : none'>Nor this</p></article><footer>Imprint</footer></body></html>")
+    blocks = leaf_blocks(page)
+    kept = [b.text for b, main in zip(blocks, extraction.learned_field().decode(blocks)) if main]
+    assert kept == ["A title", f"{text}See this.", "First to read", "Second to read", text.strip()]
