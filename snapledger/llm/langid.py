@@ -24,6 +24,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapledger.operators.joins import sized_broadcast
+from snapledger.session import checkpoint_root
+
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 LONGEST_GRAM = 5
@@ -97,23 +100,24 @@ class Profiles:
         return self.languages[int(distance.argmin())], float(1 / nearness.sum())
 
 
-def learn_profiles(labelled: DataFrame, per_language: int = 1000, max_languages: int = 200) -> Profiles:
+def learn_profiles(labelled: DataFrame, per_language: int = 1000) -> Profiles:
     """Profiles from the columns doc_id, text and lang; rows without a text or lang are left out.
 
-    They are learned from at most `per_language` documents of each of the
-    `max_languages` most frequent languages, taken by a hash of the id, so the
-    cost of learning doesn't grow with the table.
+    They are learned from at most `per_language` documents of each language,
+    taken by a hash of the id, so the cost of learning doesn't grow with the
+    table.
     """
+    checkpoint_root(labelled.sparkSession)
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages = (known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages))
+    languages = sized_broadcast(known.groupBy("lang").count())
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007))
     order = Window.partitionBy("lang").orderBy(spread, "doc_id")
     # Twice the share needed is enough to rank, so a frequent language doesn't fill one task.
     near = spread * F.col("count") <= 2.0 * per_language * 1_000_000_007
-    taken = (known.select("lang", "doc_id").join(F.broadcast(languages), "lang").where(near)
+    taken = (known.select("lang", "doc_id").join(languages, "lang").where(near)
              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
-             .select("lang", "doc_id").distinct())
-    sample = known.select("lang", "doc_id", "text").join(F.broadcast(taken), ["lang", "doc_id"])
+             .select("lang", "doc_id").distinct().checkpoint())
+    sample = known.select("lang", "doc_id", "text").join(sized_broadcast(taken), ["lang", "doc_id"])
 
     def profile(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = np.concatenate([gram_hashes(t) for t in rows["text"]])
@@ -135,8 +139,16 @@ def language_of(text: Column, profiles: Profiles) -> Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in some language, known or not: those without a letter are left out."""
-    return docs.where(F.col("text").rlike(r"\p{L}"))
+    """The documents whose text has a letter, with a missing `lang` filled by the profiles of the others.
+
+    Documents keep the language they come with. If none has one, `lang` stays null.
+    """
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return written
+    unnamed = written.where(F.col("lang").isNull()).withColumn("lang", language_of(F.col("text"), profiles)["lang"])
+    return written.where(F.col("lang").isNotNull()).unionByName(unnamed)
 
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,10 @@ def test_odd_texts(spark):
     kept = langid.keep_identified(docs)
     assert kept.columns == docs.columns and kept.count() == 4
     assert langid.keep_identified(docs.limit(0)).count() == 0
+    unnamed = docs.where("lang is not null").union(docs.where("lang is not null").withColumns(
+        {"doc_id": F.col("doc_id") + 1000, "lang": F.lit(None).cast("string")}))
+    named = {r.doc_id: r.lang for r in langid.keep_identified(unnamed).collect()}
+    assert all(named[i] == lang for i, lang in named.items()) and None not in named.values() and len(named) > 2
 
 
 def test_texts_in_a_script_without_labels_are_kept(spark):
