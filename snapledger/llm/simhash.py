@@ -32,7 +32,7 @@ from operator import and_
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapledger.llm.graph import components
@@ -150,9 +150,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = 4, segments: int = 1
 def links_by_chain(fingerprints: DataFrame, max_distance: int, segments: int, length: int,
                    large_bucket: int) -> tuple[DataFrame, DataFrame]:
     """Edges between members of the same chain key, and the fingerprints whose keys are too crowded for that."""
-    keyed = candidate_keys(fingerprints, max_distance, segments, length).repartition("chain", "key")
-    shared = keyed.groupBy("chain", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    members = keyed.join(shared, ["chain", "key"]).checkpoint()
+    same = Window.partitionBy("chain", "key")
+    keyed = candidate_keys(fingerprints, max_distance, segments, length)
+    members = keyed.withColumn("n", F.count(F.lit(1)).over(same)).where(F.col("n") > 1).checkpoint()
     few = members.where(F.col("n") <= large_bucket)
     a, b = few.alias("a"), few.alias("b")
     differing = F.col("a.ring").bitwiseXOR(F.col("b.ring"))
