@@ -37,6 +37,7 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(words.values()) + 1, bool)
         self.ends_word[[i for w, i in words.items() if w.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words of before, kept once more when they come up again
         self.parts: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -47,8 +48,11 @@ class WordTokenizer:
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").split() if not any(c in (t or "") for c in NOT_SPACES) else None for t in texts]
         if len(self.words) > CACHED_WORDS:
-            self.words, self.parts = {}, {"": b""}
-        self._learn({w for words in split if words for w in words if w not in self.words})
+            self.words, self.older, self.parts = {}, self.words, {"": b""}
+        new = {w for words in split if words for w in words if w not in self.words}
+        known_before = new & self.older.keys()
+        self.words.update({w: self.older[w] for w in known_before})
+        self._learn(new - known_before)
         known = self.words.__getitem__
         return [b"".join(map(known, words)) if words is not None else self._direct([text])[0]
                 for words, text in zip(split, texts)]
@@ -63,7 +67,8 @@ class WordTokenizer:
         for word in new:
             letters = word.rstrip(PUNCTUATION)
             if letters.isalpha() or not letters:
-                simple[word] = letters, word[len(letters):]
+                # The vocabulary has no capitals.
+                simple[word] = letters.lower() if letters.isascii() else letters, word[len(letters):]
             else:
                 other.append(word)
         missing = list({p for parts in simple.values() for p in parts if p not in self.parts})
