@@ -9,7 +9,8 @@ n log n steps, however long it is. Decoding puts the ids' vocabulary strings
 together.
 
 Each row is encoded on its own, so nothing is shuffled. A Python worker keeps
-the ids of the words it met lately, at most `CACHED_CHARS` characters of them.
+the ids of the words and pieces it met lately, `CACHED` of each. Those of more
+than `LONG` characters are encoded anew every time, which bounds the memory.
 
 Defined results: a null or empty text has no ids and is decoded to an empty
 text; repeated rows are encoded again; an empty table gives an empty result; a
@@ -19,7 +20,6 @@ column that has the name of the result gives way to it.
 from __future__ import annotations
 
 import json
-import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -34,7 +34,8 @@ from tokenizers import Tokenizer
 
 from snapledger.llm.tokens import NOT_SPACES, vocabulary
 
-CACHED_CHARS = 4_000_000
+CACHED = 300_000
+LONG = 50
 SLICE_ROWS = 200
 # How the vocabulary splits a lower-cased ASCII word into pieces.
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
@@ -45,16 +46,16 @@ class BytePairs:
 
     def __init__(self, spec: str):
         model = json.loads(spec)
-        self.ids: dict[str, int] = model["model"]["vocab"]
+        ids: dict[str, int] = model["model"]["vocab"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["model"]["merges"])}
         self.ending: str = model["model"]["end_of_word_suffix"] or ""
-        self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.strings = {i: s for s, i in [*self.ids.items(), *self.special.items()]}
+        special = {t["content"]: t["id"] for t in model["added_tokens"]}
+        self.strings = {i: s for s, i in [*ids.items(), *special.items()]}
+        self.ids, self.special = ({s: i.to_bytes(4, "little") for s, i in x.items()} for x in (ids, special))
         self.apart = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.rules = Tokenizer.from_str(spec)
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.room = CACHED_CHARS
+        self.known_word = lru_cache(CACHED)(self.encode_word)
+        self.known_piece = lru_cache(CACHED)(self.encode_piece)
 
     def merge(self, symbols: list[str]) -> list[str]:
         """The symbols left when no neighbouring pair can be merged any more."""
@@ -67,14 +68,16 @@ class BytePairs:
             right = after[left]
             if right == end or ranks.get((symbols[left], symbols[right])) != rank:
                 continue
-            symbols[left] += symbols[right]
+            merged = symbols[left] = symbols[left] + symbols[right]
             symbols[right] = ""
-            after[left] = following = after[right]
+            previous, after[left] = before[left], after[right]
+            following = after[left]
+            if previous >= 0 and (found := ranks.get((symbols[previous], merged))) is not None:
+                heappush(queue, (found, previous))
             if following < end:
                 before[following] = left
-            for a, b in ((before[left], left), (left, following)):
-                if a >= 0 and b < end and (symbols[a], symbols[b]) in ranks:
-                    heappush(queue, (ranks[symbols[a], symbols[b]], a))
+                if (found := ranks.get((merged, symbols[following]))) is not None:
+                    heappush(queue, (found, left))
         return [s for s in symbols if s]
 
     def pieces(self, text: str) -> list[str]:
@@ -83,35 +86,28 @@ class BytePairs:
             return ASCII_PIECES.findall(text.lower())
         return [p for p, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text))]
 
+    def encode_piece(self, piece: str) -> bytes:
+        return b"".join([self.ids.get(s, b"") for s in self.merge([*piece[:-1], piece[-1] + self.ending])])
+
     def encode_word(self, word: str) -> bytes:
-        ids: list[int] = []
+        encode = self.known_piece if len(word) <= LONG else self.encode_piece
+        ids = []
         for part in self.apart.split(word) if self.apart else [word]:
             if part in self.special:
                 ids.append(self.special[part])
-                continue
-            for piece in self.pieces(part) if part else []:
-                symbols = self.merge([*piece[:-1], piece[-1] + self.ending])
-                ids += [self.ids[s] for s in symbols if s in self.ids]
-        return np.array(ids, "<u4").tobytes()
+            elif part:
+                ids += map(encode, self.pieces(part))
+        return b"".join(ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         text = text or ""
         if any(c in text for c in NOT_SPACES):
             return self.encode_word(text)
-        return b"".join(map(self._known, text.split()))
-
-    def _known(self, word: str) -> bytes:
-        ids = self.recent.get(word)
-        if ids is None:
-            ids = self.older.get(word)
-            if ids is None:
-                ids = self.encode_word(word)
-            if self.room < len(word):
-                self.recent, self.older, self.room = {}, self.recent, CACHED_CHARS // 2
-            self.recent[word] = ids
-            self.room -= len(word)
-        return ids
+        words = text.split()
+        if max(map(len, words), default=0) <= LONG:
+            return b"".join(map(self.known_word, words))
+        return b"".join([self.known_word(w) if len(w) <= LONG else self.encode_word(w) for w in words])
 
     def decode(self, ids: bytes | None) -> str:
         """The ids' vocabulary strings, set apart by spaces as the tokenizer file has no decoder."""

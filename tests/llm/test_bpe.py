@@ -48,14 +48,13 @@ def test_merges_equal_brute_force():
 
 
 def test_ids_and_text_equal_those_of_the_tokenizer(plain, monkeypatch):
-    monkeypatch.setattr(bpe, "CACHED_CHARS", 40)
+    monkeypatch.setattr(bpe, "CACHED", 5)
     pairs = bpe.BytePairs(vocabulary())
     for text in ODD * 2:
         want = plain.encode(text or "", add_special_tokens=False).ids
         ids = pairs.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == want, text
         assert pairs.decode(ids) == plain.decode(want, skip_special_tokens=False)
-        assert sum(map(len, pairs.recent)) <= 40 + max(map(len, pairs.recent), default=0)
 
 
 def test_odd_rows_and_columns(spark):
