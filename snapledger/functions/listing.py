@@ -25,6 +25,13 @@ def listing_id_text(v: Column) -> Column:
             .otherwise(F.to_json(v)))
 
 
+def listing_id_strings(v: Column) -> Column:
+    """The non-empty ids in a matcher's `listingId` value: the strings of a list, or the string itself."""
+    elems = F.transform(F.filter(F.try_variant_get(v, "$", "array<variant>"), J.is_string), J.as_string)
+    found = F.when(J.is_array(v), elems).when(J.is_string(v), F.array(J.as_string(v)))
+    return F.filter(found, lambda x: x != "")
+
+
 def matching_results(results: Column) -> Column:
     """Struct of score (JSON numbers only), textMatch, near, notes (JSON strings only)."""
     return F.struct(

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapledger.functions import jsonvalues as J
+from snapledger.functions.flags import is_active
 from snapledger.functions.listing import listing_id_text, matching_results, results_object
 from snapledger.functions.text import clean_field
 from snapledger.schemas import MATCH_REQUEST_FIELDS, MATCHING_RESULTS_TYPE
@@ -192,6 +193,22 @@ def enrich_postings(rows: DataFrame, matcher) -> DataFrame:
                       "matchingResults")
 
 
+def rematch_postings(published: DataFrame, matcher: TableMatcher) -> DataFrame:
+    """Published rows whose live ones carry the matcher's present answers, and whether their listing id `changed`.
+
+    Rows that are no longer live and requests without a recorded answer keep
+    what is stored, so a second pass changes nothing.
+    """
+    answers = matcher.answer_table().select(
+        *[F.col(f).alias(_RQ[f]) for f in MATCH_REQUEST_FIELDS],
+        F.struct("listingId", "matchingResults").alias("_answer"))
+    rows = with_request(published).join(answers, list(_RQ.values()), "left")
+    answer = F.when(is_active("isExpired"), F.col("_answer"))
+    new = {c: F.when(answer.isNotNull(), answer[c]).otherwise(F.col(c)) for c in ("listingId", "matchingResults")}
+    return rows.select(*[new[c].alias(c) if c in new else F.col(c) for c in published.columns],
+                       (~new["listingId"].eqNullSafe(F.col("listingId"))).alias("changed"))
+
+
 def unmatched_requests(rows: DataFrame, answers: DataFrame) -> DataFrame:
     """Requests (with row counts) that no recorded answer covers."""
     req = match_requests(rows).drop("request_json")

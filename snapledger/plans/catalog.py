@@ -38,6 +38,8 @@ JOBS = {
     "keep_earliest_ties": reconcile.keep_earliest_ties,
     "group_min_timestamp": reconcile.group_min_timestamp,
     "dropped_copies": reconcile.dropped_copies,
+    "publication_trace": reconcile.publication_trace,
+    "rematch_published": reconcile.rematch_published,
     "publish_jobs": reconcile.publish_jobs,
     "publish_with_matcher": reconcile.publish_with_matcher,
     "published_change_feed": reconcile.published_change_feed,
@@ -86,6 +88,7 @@ JOBS = {
     "listing_pages": stored.listing_pages,
     "posted_dates": stored.posted_dates,
     "top_issuers": stored.top_issuers,
+    "employer_groups": stored.employer_groups,
     "issuer_listing_conflicts": stored.issuer_listing_conflicts,
     "near_duplicate_descriptions": stored.near_duplicate_descriptions,
     "repost_groups": stored.repost_groups,

@@ -17,6 +17,7 @@ from snapledger.functions.summary import run_summary_string
 from snapledger.operators import dedup, diff, enrich, snapshots
 from snapledger.operators.joins import anti_join, semi_join
 from snapledger.operators.similar_names import SimilarNameMatcher, similar_answers
+from snapledger.plans import stage2
 from snapledger.plans.context import DEFAULT_RUN_DATE, job_store
 from snapledger.plans.runner import write_stage1, write_stage2
 from snapledger.plans.stage1 import FEED_COLUMNS, jobs_changes, split_scope, stamp_new_rows
@@ -314,6 +315,27 @@ def publish_with_matcher(spark: SparkSession, tables_dir: str, matcher=None,
     return store.read(run_id, "postedjobs", POSTED_SCHEMA)
 
 
+def publication_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each active history row is published, superseded, held back or due next."""
+    return stage2.publication_trace(tables.jobs(spark, tables_dir), tables.postedjobs(spark, tables_dir),
+                                    matcher_for(spark, tables_dir))
+
+
+def rematch_published(spark: SparkSession, tables_dir: str,
+                      run_id: str = f"rematch{DEFAULT_RUN_DATE}") -> DataFrame:
+    """Listing ids of live published rows, refreshed from the matcher's present answers.
+
+    Writes the next published version; the run's metadata says how many rows `changed`.
+    """
+    store = job_store(spark, "rematch_published", tables_dir, run_id)
+    if not store.is_committed(run_id):
+        w = store.begin(run_id)
+        rows = with_posted_columns(tables.postedjobs(spark, tables_dir)).select(*POSTED_COLUMNS)
+        w.write(enrich.rematch_postings(rows, matcher_for(spark, tables_dir)), "postedjobs")
+        w.commit(changed=w.read("postedjobs").where("changed").count())
+    return store.read(run_id, "postedjobs").select("_id", "isExpired", "listingId", "matchingResults", "changed")
+
+
 def published_change_feed(spark: SparkSession, tables_dir: str,
                           run_id: str = f"{STAGE2_RUN}{DEFAULT_RUN_DATE}") -> DataFrame:
     """Stage 2 changes as a merge feed: 'insert' rows and 'expire_url' urls."""

@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.ids import derived_id
-from snapledger.operators.dedup import keep_earliest_ties, keep_latest
+from snapledger.operators.dedup import dropped_copies, keep_earliest_ties, keep_latest
 from snapledger.operators.diff import active_rows, with_bool_flag
 from snapledger.operators.enrich import check_match_inputs, enrich_postings
-from snapledger.operators.joins import anti_join, distinct_keys, null_safe_on, sized_broadcast
-from snapledger.schemas import MATCHING_RESULTS_TYPE, POSTED_COLUMNS, POSTED_KEY
+from snapledger.operators.joins import anti_join, distinct_keys, mark_matches, null_safe_on, sized_broadcast
+from snapledger.schemas import LATEST_KEY, MATCHING_RESULTS_TYPE, POSTED_COLUMNS, POSTED_KEY
+from snapledger.session import checkpoint_root
 
 POSTED_FEED_COLUMNS = ["op", "_id", "url", "jobTitle", "issuer", "location",
                        "listingId", "matchingResults"]
@@ -126,3 +127,32 @@ def publish_jobs(jobs: DataFrame, postedjobs: DataFrame, matcher, run_id: str) -
     if not ch.has_active:
         return PublishResult(with_posted_columns(postedjobs).select(*POSTED_COLUMNS), ch)
     return PublishResult(apply_posted_feed(postedjobs, ch.expire_urls, ch.inserts), ch)
+
+
+def publication_trace(jobs: DataFrame, postedjobs: DataFrame, matcher) -> DataFrame:
+    """What stage 2 makes of each active history row, without publishing anything.
+
+    `status` is 'superseded' (a newer row of its title, issuer and location
+    stands for it: `kept_id`), 'live' (published as it is), 'held_back' (a later
+    copy of another new row) or 'to_publish'. `expiring` marks live rows that
+    the next run takes down because a vanished published row has their url.
+    """
+    checkpoint_root(jobs.sparkSession)
+    active = active_rows(jobs)
+    kept = keep_latest(active).checkpoint()
+    published = active_rows(with_posted_columns(postedjobs))
+    ranked = ["_id", "url", "postedDate", *LATEST_KEY]
+    older = active.select(*ranked).exceptAll(kept.select(*ranked))
+    winners = kept.select(F.col("_id").alias("kept_id"), *[F.col(k).alias("_w_" + k) for k in LATEST_KEY])
+    superseded = older.join(winners, null_safe_on(older, winners, LATEST_KEY, ["_w_" + k for k in LATEST_KEY]))
+    marked = mark_matches(kept, published, POSTED_KEY, "_live").checkpoint()
+    live = mark_matches(marked.where("_live").select("_id", "url"), anti_join(published, kept, POSTED_KEY), ["url"], "expiring")
+    new = enrich_postings(marked.where("not _live"), matcher)
+
+    def traced(rows: DataFrame, status: str, kept_id=F.lit(None).cast("string"), expiring=F.lit(False)) -> DataFrame:
+        return rows.select("_id", "url", F.lit(status).alias("status"), kept_id.alias("kept_id"), expiring.alias("expiring"))
+
+    return (traced(superseded, "superseded", kept_id=F.col("kept_id"))
+            .union(traced(live, "live", expiring=F.col("expiring")))
+            .union(traced(dropped_copies(new), "held_back"))
+            .union(traced(keep_earliest_ties(new), "to_publish")))

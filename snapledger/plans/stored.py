@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.printed_dates import printed_date
-from snapledger.operators import audits, diff, enrich, listings
+from snapledger.operators import audits, diff, employers, enrich, listings
 from snapledger.plans.stage2 import with_posted_columns
 from snapledger.sources import tables
 from snapledger.sources.documents import write_json_lines
@@ -83,3 +83,10 @@ def posted_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every matched listing with its live posting counts and its ten newest postings."""
     return listings.listing_pages(diff.active_rows(tables.postedjobs(spark, tables_dir)))
+
+
+def employer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employer names that share listing ids, united, with their active postings."""
+    from snapledger.session import checkpoint_root
+    checkpoint_root(spark)
+    return employers.employer_groups(diff.active_rows(tables.jobs(spark, tables_dir)), tables.listing_matches(spark, tables_dir))
