@@ -14,9 +14,10 @@ from snapledger.functions.summary import run_summary_string
 from snapledger.functions.text import clean_field
 from snapledger.functions.timestamps import epoch_ms
 from snapledger.operators.dedup import keep_earliest_ties, keep_latest
-from snapledger.operators.enrich import MissingMatchInputs, TableMatcher, enrich_postings
+from snapledger.operators.employers import employer_groups
+from snapledger.operators.enrich import MissingMatchInputs, TableMatcher, enrich_postings, rematch_postings
 from snapledger.plans.stage1 import sync_jobs
-from snapledger.plans.stage2 import publish_jobs
+from snapledger.plans.stage2 import publication_trace, publish_jobs, with_posted_columns
 from snapledger.schemas import (JOBS_STORED_SCHEMA, LISTING_MATCHES_SCHEMA, POSTED_STORED_SCHEMA,
                                 POSTING_COLUMNS, SCRAPES_SCHEMA)
 
@@ -184,6 +185,36 @@ def test_stage2_without_active_jobs_leaves_published_untouched(spark):
     assert [row["isExpired"] for row in r.postedjobs.collect()] == [False]
 
 
+def test_trace_foretells_the_next_run(spark):
+    jobs = jobs_df(spark, [posting(url="u1", location="Ottawa", timestamp=100), posting(url="u2", location="Toronto", timestamp=200),
+                           posting(url="u0", location="Ottawa", postedDate="2021-12-01"), posting(url="u3", jobTitle="Baker"),
+                           posting(url="u4", jobTitle=None), posting(url="u5", isExpired="True")])
+    posted = with_posted_columns(jobs_df(spark, [posting(url="u3", jobTitle="Baker", _id="p1"), posting(url="u3", _id="p2")]))
+    got = {r["url"]: (r["status"], r["kept_id"], r["expiring"]) for r in publication_trace(jobs, posted, _matcher(spark)).collect()}
+    assert got == {"u1": ("to_publish", None, False), "u2": ("held_back", None, False), "u0": ("superseded", "j0", False),
+                   "u3": ("live", None, True), "u4": ("held_back", None, False)}
+    inserted = publish_jobs(jobs, posted, _matcher(spark), "p").changes.inserts
+    assert [r["url"] for r in inserted.collect()] == ["u1"]
+
+
+def test_rematching_twice_changes_nothing_more(spark):
+    m = _matcher(spark, [("Acme", "K1A", "1 Main St", "ON", '{"results": {"listingId": ["L1"], "score": 90}}')])
+    posted = with_posted_columns(jobs_df(spark, [posting(_id="a"), posting(_id="b", issuer="Unknown"), posting(_id="c", isExpired="True")]))
+    once = rematch_postings(posted, m)
+    assert {(r["_id"], r["listingId"], r["changed"]) for r in once.collect()} == {("a", "['L1']", True), ("b", None, False), ("c", None, False)}
+    again = rematch_postings(once.drop("changed"), m)
+    assert again.where("changed").count() == 0 and again.drop("changed").exceptAll(once.drop("changed")).count() == 0
+
+
+def test_names_are_united_through_other_names(spark):
+    ids = {"A": '["1"]', "B": '["1", "2", "", 7]', "C": '"2"', "D": "null", "E": "7", "": '"1"'}
+    answers = [(name, "", "", "", f'{{"results": {{"listingId": {v}}}}}') for name, v in ids.items()] + [("F", "", "", "", "no JSON")]
+    jobs = jobs_df(spark, [posting(issuer=i) for i in ("C", " C ", "A", "D", "Z")])
+    got = employer_groups(jobs, _matcher(spark, answers).answers).collect()
+    assert {tuple(r) for r in got} == {("A", "A", 3, 1, 3), ("B", "A", 3, 0, 3), ("C", "A", 3, 2, 3), ("D", "D", 1, 1, 1),
+                                       ("E", "E", 1, 0, 0), ("F", "F", 1, 0, 0)}
+
+
 def test_enrichment_requires_matcher_columns(spark):
     jobs = jobs_df(spark, [posting(url="u1")]).drop("street")
     with pytest.raises(MissingMatchInputs):
