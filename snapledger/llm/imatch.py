@@ -25,11 +25,9 @@ all its terms; one without any term is hashed whole and is like equal texts only
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.session import checkpoint_root
-
 COMMONEST = 0.1  # a lexicon term occurs in at most this share of documents, near copies counted as one
 COPIED = 1000  # groups of near copies count as one if they hold more than one of so many documents
 RAREST = 20_000  # and in at least one of so many, and two in all
@@ -80,12 +78,17 @@ def from_all_terms(text: Column) -> Column:
     return F.transform(F.array(term_hashes(text)), made)[0]
 
 
-def with_fingerprints(docs: DataFrame, texts: dict[str, str], terms: DataFrame, part: str = "doc_id") -> DataFrame:
+def with_fingerprints(docs: DataFrame, texts: dict[str, str], terms: DataFrame, part: str | None = None) -> DataFrame:
     """Add a fingerprint for each text column; `texts` maps new columns to text columns.
 
-    `docs` should be partitioned by its column `part`: then the terms of a
-    document are filtered and put together where it lies.
+    The terms of a document are filtered and put together where it lies. So
+    `docs` is shuffled by the hash of its rows first, unless `part` names a
+    column without nulls by which it is partitioned already.
     """
+    columns = docs.columns
+    if part is None:
+        part = "_place"
+        docs = docs.withColumn(part, F.xxhash64(*columns)).repartition(part)
     key = F.xxhash64(*docs.columns)  # all columns, so that both uses of docs share one shuffle
     lists = F.array(*[term_hashes(F.col(t)) for t in texts.values()])
     place = [F.col("part"), F.col("key"), F.col("which")]
@@ -105,8 +108,8 @@ def with_fingerprints(docs: DataFrame, texts: dict[str, str], terms: DataFrame,
               .agg(*[F.max(F.when(F.col("which") == k, F.col("f"))).alias(f"_found_{k}") for k in range(len(texts))]))
     plain = lambda t: F.concat(digits(t), F.lit(NONE * PARTS * len(DENSITIES)))
     # a comparison that isn't a join key leaves the rows where they are
-    both = docs.join(joined, docs[part].eqNullSafe(F.col("_part")) & (key.bitwiseXOR(F.col("_key")) == 0), "left")
-    return both.select(*[docs[c] for c in docs.columns],
+    both = docs.join(joined, (docs[part] == F.col("_part")) & (key.bitwiseXOR(F.col("_key")) == 0), "left")
+    return both.select(*[docs[c] for c in columns],
                        *[F.coalesce(f"_found_{k}", from_all_terms(F.col(t)), plain(t)).alias(out) for k, (out, t) in enumerate(texts.items())])
 
 
@@ -124,60 +127,3 @@ def likeness(a: Column, b: Column) -> Column:
         same = F.filter(used, lambda r: at(a, r) == at(b, r))
         levels.append(F.when(F.size(used) >= PARTS // 4, F.size(same) / F.size(used)))
     return F.when(a == b, 1.0).otherwise(F.coalesce(F.greatest(*levels), F.lit(0.0)))
-
-
-def following(ids: DataFrame) -> DataFrame:
-    """(doc_id, next_id) in descending order of the distinct ids; after the last comes the first.
-
-    Ids are range-partitioned; a window per partition and one over the
-    partitions' first ids replace a sort in one place.
-    """
-    placed = (ids.select("doc_id").distinct().repartitionByRange(F.desc("doc_id"))
-              .withColumn("part", F.spark_partition_id()).checkpoint())
-    firsts = placed.groupBy("part").agg(F.max("doc_id").alias("first"))
-    order = Window.orderBy("part")
-    firsts = firsts.select("part", F.coalesce(F.lead("first").over(order), F.max("first").over(Window.partitionBy())).alias("after"))
-    here = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id")))
-    return (placed.withColumn("next_id", here).join(firsts, "part")
-            .select("doc_id", F.coalesce("next_id", "after").alias("next_id")))
-
-
-def with_edited_text(docs: DataFrame, order: DataFrame) -> DataFrame:
-    """(part, doc_id, text, edited): the last third replaced by the start of the next document.
-
-    `order` comes from `following`. The texts are shuffled once, by `part`, a
-    hash of the id; of the next texts only the part needed is.
-    """
-    part = lambda c: F.xxhash64(c).alias("part")
-    base = docs.select(part("doc_id"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("part")
-    lengths = docs.groupBy("doc_id").agg(F.max(F.coalesce(F.char_length("text"), F.lit(0))).alias("n"))
-    wanted = (order.join(lengths, order["doc_id"].eqNullSafe(lengths["doc_id"])).drop(lengths["doc_id"])
-              .select(part("next_id"), F.xxhash64("doc_id").alias("target"), "next_id", F.floor(F.col("n") / 3).cast("int").alias("third")))
-    heads = (base.join(wanted, "part").where(F.col("doc_id").eqNullSafe(F.col("next_id")))
-             .select(F.col("target").alias("part"), F.left("text", F.col("third")).alias("head"))
-             .groupBy("part").agg(F.min("head").alias("head")))
-    length = F.char_length("text")
-    third = F.floor(length / 3).cast("int")
-    return base.join(heads, "part", "left").select(
-        "part", "doc_id", "text",
-        F.concat(F.left("text", length - third), F.left(F.coalesce("head", F.lit("")), third)).alias("edited"))
-
-
-def imatch_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy of it, and how alike they are.
-
-    The likeness to the next document shows what unrelated texts have in common.
-    """
-    checkpoint_root(spark)
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    order = following(docs).checkpoint()
-    marked = with_fingerprints(with_edited_text(docs, order), {"fingerprint": "text", "edited_fingerprint": "edited"},
-                               lexicon(docs), part="part")
-    marked = marked.select("doc_id", F.char_length("text").cast("long").alias("n_chars"),
-                           F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint").checkpoint()
-    others = marked.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
-    after = order.join(others, "next_id").select(F.col("doc_id").alias("_id"), "next_fingerprint")
-    return marked.join(after, F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        F.coalesce(likeness(F.col("fingerprint"), F.col("next_fingerprint")), F.lit(0.0)).alias("near_next"))

@@ -1,35 +1,8 @@
-import hashlib
-
 from pyspark.sql import functions as F
 
 from snapledger.llm import imatch
 
 
-def edited(texts):
-    """Each text with its last third replaced by the start of the next, in descending order of id."""
-    ids = sorted(texts, reverse=True)
-    out = {}
-    for i, after in zip(ids, ids[1:] + ids[:1]):
-        text, third = texts[i] or "", len(texts[i] or "") // 3
-        out[i] = text[:len(text) - third] + (texts[after] or "")[:third]
-    return out
-
-
-def test_whole_table(spark, documents_dir):
-    folder = documents_dir.replace("sf0.001", "sf0.01")
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
-    got = {r.doc_id: r for r in imatch.imatch_fingerprints(spark, folder).collect()}
-    assert got.keys() == texts.keys()
-    same = {}
-    for i, text in edited(texts).items():
-        assert got[i].edited_sha256 == hashlib.sha256(text.encode()).hexdigest() and got[i].n_chars == len(texts[i])
-        assert same.setdefault(texts[i], got[i].fingerprint) == got[i].fingerprint
-        assert 0 <= got[i].near_edited <= 1 and 0 <= got[i].near_next <= 1
-    nearer = [r.near_edited > r.near_next for r in got.values() if r.n_chars >= 200]
-    assert sum(nearer) / len(nearer) > 0.9
-    assert len(set(same.values())) > 0.99 * len(same)
-
-
 def test_odd_rows(spark):
     long_text = " ".join(f"w{i}" for i in range(30_000))
     rows = [(1, None, 0), (2, "", 0), (3, "?!", 0), (4, "the", 0), (5, long_text, 0), (6, long_text, 0), (7, "É é x", 0),
@@ -38,10 +11,6 @@ def test_odd_rows(spark):
     got = imatch.with_fingerprints(docs.fillna("", "text"), {"out": "text"}, imatch.lexicon(docs)).collect()
     by_id = {r.doc_id: r.out for r in got}
     assert len(got) == len(rows) and by_id[5] == by_id[6] and len({by_id[i] for i in (2, 3, 4, 5, 7)}) == 5
-    changed = imatch.with_edited_text(docs, imatch.following(docs)).collect()
-    assert len(changed) == len(rows)
-    assert {r.doc_id: r.edited for r in changed} == edited({r[0]: r[1] for r in rows})
-    assert imatch.with_edited_text(docs.limit(0), imatch.following(docs.limit(0))).count() == 0
 
 
 def test_likeness_falls_with_the_edit(spark):
