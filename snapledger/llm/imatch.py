@@ -47,9 +47,11 @@ def term_hashes(text: Column) -> Column:
 def copy_group(text: Column) -> Column:
     """The least hash of three words in a row, which most copies of a text have in common and other texts don't."""
     words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    # three single words, as taking a slice copies the whole array
     three = lambda words: F.array_min(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))), lambda k: F.xxhash64(F.slice(words, k, F.lit(3)))))
-    return F.transform(F.array(words), three)[0]
+        F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))), lambda k: F.xxhash64(*[F.get(words, k + n) for n in range(3)])))
+    # never null, or Spark would test for nulls by working it out once more
+    return F.coalesce(F.transform(F.array(words), three)[0], F.lit(0))
 
 
 def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
