@@ -22,7 +22,7 @@ VERSION_KEY = ["website"] + JOBS_KEY
 def _presence(scrapes: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct (snapshot, website, keys...) with the website-level ordinal."""
     order = sized_broadcast(snapshot_order(scrapes).select(
-        "snapshot_id", "website", "ordinal", "received_at", "snapshots"))
+        "snapshot_id", "website", "ordinal", "received_at", "next_received_at", "snapshots"))
     pres = scrapes.select("snapshot_id", *keys).distinct()
     cond = (pres["snapshot_id"] == order["snapshot_id"]) & pres["website"].eqNullSafe(order["website"])
     return pres.join(order, cond).drop(order["snapshot_id"]).drop(order["website"])
@@ -44,6 +44,28 @@ def posting_lifetimes(scrapes: DataFrame) -> DataFrame:
                     days.alias("days"))
 
 
+def posting_survival(scrapes: DataFrame) -> DataFrame:
+    """Per website, the share of its postings still listed after so many days (Kaplan-Meier).
+
+    A posting starts with the first snapshot that lists it and ends with the
+    website's next one after the last that does. Those still listed count as at
+    risk for as long as they were seen. Postings of a website's first snapshot
+    are left out, as they may be older.
+    """
+    at = F.struct("ordinal", "received_at", "next_received_at")
+    p = (_presence(scrapes, ["website", "url"]).groupBy("website", "url")
+         .agg(F.min(at).alias("_first"), F.max(at).alias("_last")).where(F.col("_first.ordinal") > 1))
+    end = F.coalesce("_last.next_received_at", "_last.received_at")
+    days = F.floor((F.unix_micros(end) - F.unix_micros("_first.received_at")) / F.lit(86_400_000_000))
+    lasted = p.groupBy("website", days.cast("bigint").alias("days")).agg(
+        F.count(F.lit(1)).alias("_postings"), F.count("_last.next_received_at").alias("ended"))
+    # one row per website and duration from here on
+    site = Window.partitionBy("website")
+    return (lasted.withColumn("at_risk", F.sum("_postings").over(site.orderBy(F.desc("days")))).where(F.col("ended") > 0)
+            .select("website", "days", "at_risk", "ended",
+                    F.product(1 - F.col("ended") / F.col("at_risk")).over(site.orderBy("days")).alias("survival")))
+
+
 def returned_postings(scrapes: DataFrame) -> DataFrame:
     """Each run of snapshots missing a url that ended with the url listed again."""
     p = _presence(scrapes, ["website", "url"])

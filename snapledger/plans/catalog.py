@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from snapledger.plans import intake, reconcile, replay, scraped, stored
-from snapledger.streaming import decode_stream, sync_stream
+from snapledger.streaming import decode_stream, event_stream, sync_stream
 
 JOBS = {
     # snapshots and scans
@@ -33,6 +33,7 @@ JOBS = {
     "match_requests": reconcile.match_requests,
     "parse_match_responses": reconcile.parse_match_responses,
     "enrich_postings": reconcile.enrich_postings,
+    "recover_issuers": reconcile.recover_issuers,
     "unmatched_requests": reconcile.unmatched_requests,
     "match_unanswered": reconcile.match_unanswered,
     "keep_earliest_ties": reconcile.keep_earliest_ties,
@@ -49,10 +50,12 @@ JOBS = {
     "replay_snapshots": replay.replay_snapshots,
     "rebuild_jobs_history": replay.rebuild_jobs_history,
     "snapshot_change_counts": replay.snapshot_change_counts,
+    "guarded_replay": replay.guarded_replay,
     "replay_upserts": replay.replay_upserts,
     "replay_run_summaries": replay.replay_run_summaries,
     "scheduled_runs": replay.scheduled_runs,
     "stream_decode_messages": decode_stream.stream_decode_messages,
+    "stream_posting_events": event_stream.stream_posting_events,
     "stream_sync": sync_stream.stream_sync,
     # messages
     "unwrap_envelope": intake.unwrap_envelope,
@@ -70,6 +73,8 @@ JOBS = {
     "posted_date_profile": scraped.posted_date_profile,
     "posting_versions": scraped.posting_versions,
     "posting_lifetimes": scraped.posting_lifetimes,
+    "posting_survival": scraped.posting_survival,
+    "employer_openings": scraped.employer_openings,
     "returned_postings": scraped.returned_postings,
     "site_churn": scraped.site_churn,
     "late_snapshots": scraped.late_snapshots,

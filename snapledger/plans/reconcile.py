@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.ids import with_scan_locator, with_storage_order
 from snapledger.functions.summary import run_summary_string
-from snapledger.operators import dedup, diff, enrich, snapshots
+from snapledger.operators import dedup, diff, enrich, missing_issuers, snapshots
 from snapledger.operators.joins import anti_join, semi_join
 from snapledger.operators.similar_names import SimilarNameMatcher, similar_answers
 from snapledger.plans import stage2
@@ -391,3 +391,11 @@ def summary_frame(spark: SparkSession, counts: list[tuple]) -> DataFrame:
     return spark.createDataFrame(
         rows, "jobs_inserted bigint, jobs_modified bigint, posted_inserted bigint, "
               "posted_modified bigint, result string")
+
+
+def recover_issuers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employers named in the descriptions of active postings that came without one, and their listing ids."""
+    history = tables.jobs(spark, tables_dir)
+    rows = missing_issuers.recover_issuers(diff.active_rows(history), history)
+    return enrich.enrich_postings(rows, matcher_for(spark, tables_dir)).select(
+        "_id", "issuer", "names", F.when(F.col("issuer").isNull(), "None").otherwise(F.col("listingId")).alias("listingId"))

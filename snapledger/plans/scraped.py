@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapledger.operators import audits, periods, snapshots, timeline
+from snapledger.operators import audits, employers, periods, snapshots, timeline
 from snapledger.schemas import SCRAPE_COLUMNS
 from snapledger.sources import tables
 
@@ -104,3 +104,13 @@ def dated_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_open_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Urls open on every website on every day."""
     return periods.daily_open_postings(tables.scrapes(spark, tables_dir))
+
+
+def posting_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of every website's postings still listed after so many days."""
+    return timeline.posting_survival(tables.scrapes(spark, tables_dir))
+
+
+def employer_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions open, opened and closed per employer and month."""
+    return employers.employer_openings(tables.scrapes(spark, tables_dir), tables.listing_matches(spark, tables_dir))

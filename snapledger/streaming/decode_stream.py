@@ -22,6 +22,11 @@ DECODED_SCHEMA = ("msg_offset bigint, row_label string, website string, url stri
                   "postedDate string, regionLocality string, street string, timestamp bigint")
 
 
+def quarantined(batch: DataFrame) -> DataFrame:
+    """The messages that can't be applied, with the reason and their body."""
+    return M.rejected_messages(batch).join(batch.select("msg_offset", "body"), "msg_offset")
+
+
 def decode_batch(store: TableStore):
     def process(batch: DataFrame, batch_id: int) -> None:
         rid = f"batch{batch_id:09d}"
@@ -29,8 +34,7 @@ def decode_batch(store: TableStore):
             return
         w = store.begin(rid)
         w.write(M.ingest_messages(batch), "rows")
-        rejected = M.rejected_messages(batch).join(batch.select("msg_offset", "body"), "msg_offset")
-        w.write(rejected, "quarantine")
+        w.write(quarantined(batch), "quarantine")
         w.commit(batch_id=batch_id)
     return process
 
