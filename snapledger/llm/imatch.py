@@ -13,10 +13,12 @@ and some part stays free of an edit.
 The likeness of two fingerprints is, for the size of part where they agree
 best, the share of parts with equal hashes among those where either has a term.
 
-Everything is built from DataFrame functions. The lexicon is broadcast: as
-its terms occur in at least one of `RAREST` documents, it has at most `RAREST`
-times as many entries as a document has terms on average, however many
-documents there are.
+Everything is built from DataFrame functions. The lexicon reaches the texts as
+a table of `SLOTS` numbers with a bit for each term, 8 MB however many documents
+there are, so that no term leaves its text. Terms that share a bit with one of
+the lexicon count as part of it, in every text alike. As lexicon terms occur in at
+least one of `RAREST` documents, there are at most `RAREST` times as many as a
+document has terms on average, and usually far fewer than bits.
 
 Defined results: null counts as the empty text; equal texts have equal
 fingerprints; a text with fewer than `FEW` lexicon terms gets its fingerprint from
@@ -25,6 +27,8 @@ all its terms; one without any term is hashed whole and is like equal texts only
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +38,7 @@ RAREST = 20_000  # and in at least one of so many, and two in all
 PARTS = 16
 FEW = PARTS // 4
 DENSITIES = [0, 2, 4, 6, 8]  # a smaller part holds one of 2^d terms of its part
+SLOTS = 1 << 20  # numbers of 64 bits in the table of the lexicon
 DIGITS = 3  # hexadecimal digits of a part's hash
 NONE = "-" * DIGITS
 
@@ -72,52 +77,55 @@ def part_hashes(own: Column) -> Column:
                       for x in map(rarer, DENSITIES)])
 
 
-def from_all_terms(text: Column) -> Column:
-    """The fingerprint of a text by all its terms, null if it has none."""
-    whole = lambda terms: F.lower(F.lpad(F.hex(F.xxhash64(F.array_sort(terms))), 16, "0"))
-    part = lambda terms, k: F.transform(F.array(F.array_sort(F.filter(terms, lambda t: F.pmod(t, F.lit(PARTS)) == k))), part_hashes)[0]
-    made = lambda terms: F.when(F.size(terms) > 0, F.concat(whole(terms), *[part(terms, k) for k in range(PARTS)]))
-    return F.transform(F.array(term_hashes(text)), made)[0]
+def table_place(term: Column) -> tuple[Column, Column]:
+    """Slot and bit of a term in the table, by the upper bits of its hash."""
+    place = F.shiftrightunsigned(term, 64 - (64 * SLOTS - 1).bit_length())
+    return F.shiftright(place, 6).cast("int"), place.bitwiseAND(F.lit(63)).cast("int")
+
+
+def bit_table(terms: DataFrame) -> DataFrame:
+    """The lexicon as one row with an array of `SLOTS` numbers."""
+    slot, bit = table_place(F.col("term"))
+    used = terms.groupBy(slot.alias("slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    every = terms.sparkSession.range(SLOTS).join(used, F.col("id") == F.col("slot"), "left")
+    ordered = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
+    return every.agg(ordered.alias("slots")).select(F.col("slots.bits").alias("slots"))
+
+
+def fingerprint(text: Column, table: Column) -> Column:
+    """The fingerprint of a text by its terms in the table."""
+    def known(term, slots):
+        slot, bit = table_place(term)
+        return F.getbit(F.get(slots, slot), bit) == 1
 
+    def made(own):
+        parts = [F.transform(F.array(F.filter(own, lambda t, k=k: F.pmod(t, F.lit(PARTS)) == k)), part_hashes)[0] for k in range(PARTS)]
+        return F.when(F.size(own) > 0, F.concat(digits(F.xxhash64(own)), *parts))
 
-def with_fingerprints(docs: DataFrame, texts: dict[str, str], terms: DataFrame, part: str | None = None) -> DataFrame:
+    def chosen(terms):
+        own = F.transform(F.array(table), lambda slots: F.filter(terms, lambda t: known(t, slots)))
+        return F.transform(own, lambda own: F.when(F.size(own) >= FEW, own).otherwise(terms))[0]
+
+    terms = F.transform(F.array(F.array_sort(term_hashes(text))), chosen)
+    return F.coalesce(F.transform(terms, made)[0], F.concat(digits(F.xxhash64(text)), F.lit(NONE * PARTS * len(DENSITIES))))
+
+
+def with_fingerprints(docs: DataFrame, texts: dict[str, str], terms: DataFrame) -> DataFrame:
     """Add a fingerprint for each text column; `texts` maps new columns to text columns.
 
-    The terms of a document are filtered and put together where it lies. So
-    `docs` is shuffled by the hash of its rows first, unless `part` names a
-    column without nulls by which it is partitioned already.
+    No row leaves its place. The table is a session variable, which Spark puts
+    into plans as a constant, since functions of array elements take no subquery.
     """
-    columns = docs.columns
-    if part is None:
-        part = "_place"
-        docs = docs.withColumn(part, F.xxhash64(*columns)).repartition(part)
-    key = F.xxhash64(*docs.columns)  # all columns, so that both uses of docs share one shuffle
-    lists = F.array(*[term_hashes(F.col(t)) for t in texts.values()])
-    place = [F.col("part"), F.col("key"), F.col("which")]
-    found = (docs.select(F.col(part).alias("part"), key.alias("key"), F.posexplode(lists).alias("which", "terms"))
-             .select(*place, F.explode("terms").alias("term"))
-             .join(F.broadcast(terms), "term")
-             .groupBy(*place, F.pmod("term", F.lit(PARTS)).cast("int").alias("number"))
-             .agg(F.array_sort(F.collect_set("term")).alias("own")))
-    numbered = F.map_from_entries(F.collect_list(F.struct("number", part_hashes(F.col("own")))))
-    joined = (found.groupBy(*place).agg(numbered.alias("parts"), F.bit_xor(F.xxhash64("number", "own")).alias("whole"),
-                                         F.sum(F.size("own")).alias("n"))
-              .where(F.col("n") >= FEW)
-              .select(*place, F.concat(digits("whole"), F.array_join(F.transform(
-                  F.sequence(F.lit(0), F.lit(PARTS - 1)),
-                  lambda k: F.coalesce(F.col("parts")[k], F.lit(NONE * len(DENSITIES)))), "")).alias("f"))
-              .groupBy(F.col("part").alias("_part"), F.col("key").alias("_key"))
-              .agg(*[F.max(F.when(F.col("which") == k, F.col("f"))).alias(f"_found_{k}") for k in range(len(texts))]))
-    plain = lambda t: F.concat(digits(t), F.lit(NONE * PARTS * len(DENSITIES)))
-    # a comparison that isn't a join key leaves the rows where they are
-    both = docs.join(joined, (docs[part] == F.col("_part")) & (key.bitwiseXOR(F.col("_key")) == 0), "left")
-    return both.select(*[docs[c] for c in columns],
-                       *[F.coalesce(f"_found_{k}", from_all_terms(F.col(t)), plain(t)).alias(out) for k, (out, t) in enumerate(texts.items())])
-
-
-def digits(column: str) -> Column:
-    """The hash of a column as 16 hexadecimal digits."""
-    return F.lower(F.lpad(F.hex(F.xxhash64(column)), 16, "0"))
+    spark, name = docs.sparkSession, f"lexicon_{uuid.uuid4().hex}"
+    spark.sql(f"DECLARE VARIABLE {name} ARRAY<BIGINT>")
+    spark.sql(f"SET VARIABLE {name} = (SELECT slots FROM {{table}})", table=bit_table(terms))
+    table = F.expr(f"session.{name}")
+    return docs.select("*", *[fingerprint(F.coalesce(t, F.lit("")), table).alias(out) for out, t in texts.items()])
+
+
+def digits(number: Column) -> Column:
+    """A number as 16 hexadecimal digits."""
+    return F.lower(F.lpad(F.hex(number), 16, "0"))
 
 
 def likeness(a: Column, b: Column) -> Column:
