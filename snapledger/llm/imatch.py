@@ -98,8 +98,11 @@ def fingerprint(text: Column, table: Column) -> Column:
         slot, bit = table_place(term)
         return F.getbit(F.get(slots, slot), bit) == 1
 
+    def part(own, k):
+        return F.transform(F.array(F.filter(own, lambda t: F.pmod(t, F.lit(PARTS)) == k)), part_hashes)[0]
+
     def made(own):
-        parts = [F.transform(F.array(F.filter(own, lambda t, k=k: F.pmod(t, F.lit(PARTS)) == k)), part_hashes)[0] for k in range(PARTS)]
+        parts = [part(own, k) for k in range(PARTS)]
         return F.when(F.size(own) > 0, F.concat(digits(F.xxhash64(own)), *parts))
 
     def chosen(terms):
