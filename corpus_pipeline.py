@@ -24,7 +24,7 @@ from snapledger.session import build_session, checkpoint_root
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts that are in no language."""
+    """Drop texts that are in no language or clearly not in the one they are labelled with."""
     return keep_identified(docs)
 
 

@@ -30,6 +30,7 @@ from snapledger.session import checkpoint_root
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 LONGEST_GRAM = 5
+CLEAR = 0.9  # score from which a text counts as in another language than it is labelled with
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SPACE = 32
 
@@ -135,20 +136,22 @@ def language_of(text: Column, profiles: Profiles) -> Column:
     def classify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([profiles.classify(t) for t in texts], columns=["lang", "score"])
 
-    return classify(text)
+    return classify.asNondeterministic()(text)  # so that a filter on the result doesn't classify each text again
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text has a letter, with a missing `lang` filled by the profiles of the others.
+    """The documents whose text has a letter and isn't clearly in another language than their `lang`.
 
-    Documents keep the language they come with. If none has one, `lang` stays null.
+    A missing `lang` is filled by the profiles. If no document has one, it stays null.
     """
     written = docs.where(F.col("text").rlike(r"\p{L}"))
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return written
-    unnamed = written.where(F.col("lang").isNull()).withColumn("lang", language_of(F.col("text"), profiles)["lang"])
-    return written.where(F.col("lang").isNotNull()).unionByName(unnamed)
+    found = written.withColumn("_found", language_of(F.col("text"), profiles))
+    other = (F.col("lang") != F.col("_found.lang")) & (F.col("_found.score") >= CLEAR)
+    return (found.where(~F.coalesce(other, F.lit(False)))
+            .withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found"))
 
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

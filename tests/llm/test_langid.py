@@ -52,6 +52,13 @@ def test_texts_in_a_script_without_labels_are_kept(spark):
     assert {r.doc_id for r in langid.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {1, 2, 3}
 
 
+def test_texts_in_another_language_than_labelled_are_dropped(spark):
+    english, german = "the house and the garden by the old river", "das Haus und der Garten an dem alten Fluss"
+    rows = [(i, english, "en") for i in range(5)] + [(i, german, "de") for i in range(5, 10)] + [(10, german, "en"), (11, german, None)]
+    kept = langid.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: "en" if i < 5 else "de" for i in range(12) if i != 10}
+
+
 def test_held_out_accuracy(spark, documents_dir):
     got = langid.predict_languages(spark, documents_dir.replace("sf0.001", "sf0.01")).collect()
     docs = spark.read.parquet(f"{documents_dir.replace('sf0.001', 'sf0.01')}/documents.parquet").collect()
