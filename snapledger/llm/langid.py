@@ -17,7 +17,9 @@ too, with score 0. The whole text counts, however long.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,7 @@ from snapledger.session import checkpoint_root
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 LONGEST_GRAM = 5
+HELD_GRAMS = 1 << 20
 CLEAR = 0.9  # score from which a text counts as in another language than it is labelled with
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SPACE = 32
@@ -66,15 +69,38 @@ def gram_hashes(text: str | None) -> np.ndarray:
 
 def most_frequent(hashes: np.ndarray, size: int) -> np.ndarray:
     """The `size` most frequent values, most frequent first, ties by value."""
-    hashes = np.sort(hashes)
-    first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else np.zeros(0, int)
-    values, counts = hashes[first], np.diff(np.append(first, len(hashes)))
+    return highest(*np.unique(hashes, return_counts=True), size)
+
+
+def highest(values: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """The `size` values of the highest counts; `values` are sorted."""
     if len(counts) > size:
         enough = counts >= np.partition(counts, -size)[-size]
         values, counts = values[enough], counts[enough]
     return values[np.argsort(-counts, kind="stable")[:size]]
 
 
+def counted_grams(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all texts, sorted, and their counts.
+
+    Repeats are counted every `HELD_GRAMS` n-grams, so that memory is needed
+    for the distinct ones only.
+    """
+    values, counts, held, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+    for hashes in chain(map(gram_hashes, texts), [None]):
+        if hashes is not None:
+            held.append(hashes)
+            size += len(hashes)
+        if held and (hashes is None or size >= HELD_GRAMS):
+            new, n = np.unique(np.concatenate(held), return_counts=True)
+            both = np.concatenate([counts, n])
+            values, place = np.unique(np.concatenate([values, new]), return_inverse=True)
+            counts = np.zeros(len(values), np.int64)
+            np.add.at(counts, place, both)
+            held, size = [], 0
+    return values, counts
+
+
 class Profiles:
     """Ranks of the n-grams of all languages in one table, to look up a document at once."""
 
@@ -121,8 +147,7 @@ def learn_profiles(labelled: DataFrame, per_language: int = 1000) -> Profiles:
     sample = known.select("lang", "doc_id", "text").join(sized_broadcast(taken), ["lang", "doc_id"])
 
     def profile(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.concatenate([gram_hashes(t) for t in rows["text"]])
-        top = most_frequent(hashes, PROFILE_SIZE)
+        top = highest(*counted_grams(rows["text"]), PROFILE_SIZE)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "rank": np.arange(len(top)), "gram": top.view(np.int64)})
 
     found = sample.groupBy("lang").applyInPandas(profile, "lang string, rank long, gram long").toPandas()

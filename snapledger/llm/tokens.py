@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 # Control characters that Python's str.split() takes for white space and the vocabulary doesn't.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
 PUNCTUATION = ".,;:!?*$%&#|()\"-"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 SLICE_TEXTS = 100
 
 

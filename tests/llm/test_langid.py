@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +69,15 @@ def test_held_out_accuracy(spark, documents_dir):
     assert len(got) == len(docs) and 150 < len(held) < 350
     assert sum(r.lang_pred == truth[r.doc_id] for r in held) / len(held) > 0.97
     assert all(0 <= r.score <= 1 for r in got)
+
+
+def test_learning_holds_repeated_ngrams_once(monkeypatch):
+    texts = [f"the cat and dog number {'abcdefghij'[k % 10]} " * 200 for k in range(300)]
+    want = np.unique(np.concatenate([langid.gram_hashes(t) for t in texts]), return_counts=True)
+    monkeypatch.setattr(langid, "HELD_GRAMS", 50_000)
+    tracemalloc.start()
+    got = langid.counted_grams(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(np.array_equal(a, b) for a, b in zip(got, want))
+    assert peak < 8 * want[1].sum() / 4  # all n-grams at once would take 8 bytes each
