@@ -162,7 +162,7 @@ def test_jobs_go_on_when_snapshots_arrive(spark, tmp_path, committed):
     assert list(map(tuple, got)) == simulated_months(str(folder))
 
 
-def test_replay_takes_new_and_late_snapshots(spark, tmp_path, committed):
+def test_replay_takes_new_and_late_snapshots(spark, tmp_path, committed, monkeypatch):
     source, folder = sf_dir("sf0.001"), tmp_path / "tables"
     folder.mkdir()
     shutil.copyfile(f"{source}/jobs.parquet", folder / "jobs.parquet")
@@ -172,6 +172,14 @@ def test_replay_takes_new_and_late_snapshots(spark, tmp_path, committed):
         came[r["snapshot_id"]] = min(r["received_at"], came.get(r["snapshot_id"], r["received_at"]))
     order = sorted(came, key=lambda s: (came[s], s))[:7]
 
+    applied, apply = [], replay.apply_batches
+
+    def watched(w, batches, visits, layers, before):
+        applied.append((before, int(w.run_id[:7])))
+        return apply(w, batches, visits, layers, before)
+
+    monkeypatch.setattr(replay, "apply_batches", watched)
+
     def deliver(*left_out):
         wanted = pa.array([s for k, s in enumerate(order) if k not in left_out])
         pq.write_table(scrapes.filter(pc.is_in(scrapes["snapshot_id"], wanted)), folder / "scrapes.parquet")
@@ -182,12 +190,13 @@ def test_replay_takes_new_and_late_snapshots(spark, tmp_path, committed):
         for s in sorted({r["snapshot_id"] for r in stored}, key=lambda s: (came[s], s)):
             sim.sync([r for r in stored if r["snapshot_id"] == s], jobs, f"{came[s]:%Y-%m-%d}")
         check(replay.replay_snapshots(spark, str(folder)), jobs, JOBS_COLUMNS)
-        return len(committed)
+        assert len(committed) == len(applied)
+        return applied
 
     deliver(3, 6)
-    assert replayed() == 5
+    assert replayed() == [(0, 5)]                  # one run for all five
     deliver(3)
-    assert replayed() == 6       # one new snapshot, one step
+    assert replayed() == [(0, 5), (5, 6)]          # one new snapshot, one step
     deliver()
-    assert replayed() == 6 + 4   # the late one and the three after it
-    assert replayed() == 10
+    assert replayed() == [(0, 5), (5, 6), (0, 7)]  # no run ends before the late one, so all are applied again
+    assert replayed() == [(0, 5), (5, 6), (0, 7)]
