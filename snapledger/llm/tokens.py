@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -39,6 +40,7 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}  # words of before, kept once more when they come up again
         self.parts: dict[str, bytes] = {"": b""}
+        self.older_parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text. A few texts at a time are held as words."""
@@ -48,11 +50,8 @@ class WordTokenizer:
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").split() if not any(c in (t or "") for c in NOT_SPACES) else None for t in texts]
         if len(self.words) > CACHED_WORDS:
-            self.words, self.older, self.parts = {}, self.words, {"": b""}
-        new = {w for words in split if words for w in words if w not in self.words}
-        known_before = new & self.older.keys()
-        self.words.update({w: self.older[w] for w in known_before})
-        self._learn(new - known_before)
+            self.words, self.older, self.parts, self.older_parts = {}, self.words, {"": b""}, self.parts
+        self._learn(recall(set().union(*filter(None, split)), self.words, self.older))
         known = self.words.__getitem__
         return [b"".join(map(known, words)) if words is not None else self._direct([text])[0]
                 for words, text in zip(split, texts)]
@@ -63,15 +62,17 @@ class WordTokenizer:
 
     def _learn(self, new: set[str]) -> None:
         """Cache new words. One of letters and closing punctuation is put together from these two parts."""
-        simple, other = {}, []
+        simple, starts, tails, other = [], [], [], []  # flat lists: a tuple per word would keep the garbage collector busy
         for word in new:
             letters = word.rstrip(PUNCTUATION)
             if letters.isalpha() or not letters:
                 # The vocabulary has no capitals.
-                simple[word] = letters.lower() if letters.isascii() else letters, word[len(letters):]
+                simple.append(word)
+                starts.append(letters.lower() if letters.isascii() else letters)
+                tails.append(word[len(letters):])
             else:
                 other.append(word)
-        missing = list({p for parts in simple.values() for p in parts if p not in self.parts})
+        missing = list(recall({*starts, *tails}, self.parts, self.older_parts))
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(missing)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(missing):
@@ -81,11 +82,19 @@ class WordTokenizer:
                 at = end
         else:
             self.parts.update(zip(missing, self._direct(missing)))
-        for word, (letters, tail) in simple.items():
-            self.words[word] = self.parts[letters] + self.parts[tail]
+        part = self.parts.__getitem__
+        self.words.update(zip(simple, map(add, map(part, starts), map(part, tails))))
         self.words.update(zip(other, self._direct(other)))
 
 
+def recall(wanted: set[str], known: dict[str, bytes], older: dict[str, bytes]) -> set[str]:
+    """What neither cache has. What only the older one has is kept once more."""
+    new = wanted.difference(known)
+    again = new & older.keys()
+    known.update({w: older[w] for w in again})
+    return new - again
+
+
 @lru_cache(maxsize=2)
 def worker_tokenizer(spec: str) -> WordTokenizer:
     """One tokenizer, with its cache, for all tasks of a Python worker."""

@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from snapledger.llm import packing
+from snapledger.llm import packing, tokens
 from snapledger.llm.tokens import WordTokenizer, vocabulary
 
 
@@ -32,6 +32,22 @@ def test_cached_words_give_the_tokenizers_ids():
             plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_words_are_not_tokenized_again_after_the_cache_was_full(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 2)
+    cached = WordTokenizer(vocabulary())
+    first = list(cached.encode(["kettle drum harbour"]))
+    asked, direct = [], cached.tokenizer.encode_batch_fast
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(" ".join(texts).split())
+            return direct(texts, **options)
+
+    cached.tokenizer = Counting()
+    assert len(list(cached.encode(["kettle, drum. harbour!"]))[0]) == len(first[0]) + 3 * 4
+    assert sorted(asked) == ["!", ",", "."]
+
+
 def test_evolution_keeps_all_items_and_needs_few_bins():
     rng = np.random.default_rng(1)
     lengths = rng.integers(20, 60, 400)
